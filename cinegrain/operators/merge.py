@@ -48,8 +48,10 @@ def set_union(df: DataFrame, key: str, arrays: Sequence[str]) -> DataFrame:
     Elements are exploded and de-duplicated by a partial aggregate, so a key
     spread over very many rows never builds a list of all its arrays.
     """
-    tagged = [F.transform(F.coalesce(F.col(a), F.array().cast(df.schema[a].dataType)),
-                          lambda x, name=a: F.struct(F.lit(name).alias("kind"), x.alias("value")))
+    def tag(name: str):
+        return lambda x: F.struct(F.lit(name).alias("kind"), x.alias("value"))
+
+    tagged = [F.transform(F.coalesce(F.col(a), F.array().cast(df.schema[a].dataType)), tag(a))
               for a in arrays]
     items = df.select(key, F.explode_outer(F.concat(*tagged)).alias("item"))
     return items.groupBy(key).agg(*[
