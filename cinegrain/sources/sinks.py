@@ -15,11 +15,33 @@ from pyspark.sql import DataFrame, SparkSession
 from cinegrain.session import shared_dir
 
 
+FEED_NAMES = ["movie_lines", "credit_lines", "keyword_lines", "movie_links", "ratings"]
+
+
+def source_fingerprint(spark: SparkSession, source_root: str) -> str:
+    """A digest of the feeds' sizes and modification times (file-system
+    metadata only, no data is read)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in FEED_NAMES:
+        path = jvm.org.apache.hadoop.fs.Path(os.path.join(source_root, f"{name}.parquet"))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            parts.append(f"{name}:missing")
+            continue
+        summary = fs.getContentSummary(path)
+        status = fs.getFileStatus(path)
+        parts.append(f"{name}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
+
+
 def layer_root(spark: SparkSession, source_root: str) -> str:
     """Default output folder for tables built from ``source_root``: a folder
-    per input under the shared checkpoint directory."""
-    tag = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12]
-    return shared_dir(spark, "cinegrain-tables", tag)
+    per input location and input version under the shared checkpoint
+    directory, so a rerun on unchanged feeds finds its earlier tables."""
+    where = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12]
+    return shared_dir(spark, "cinegrain-tables", where, source_fingerprint(spark, source_root))
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
