@@ -32,13 +32,19 @@ JSON_OPTIONS = {
 
 
 def _rewrite_token(token: Column) -> Column:
+    # Most tokens need no change; cheap guards keep the regex rewrites for
+    # the few that do.
     is_string = token.startswith("'") | token.startswith('"')
-    string_token = F.regexp_replace(token, r"\\x([0-9a-fA-F]{2})", r"\\u00$1")
+    string_token = F.when(
+        token.contains("\\x"), F.regexp_replace(token, r"\\x([0-9a-fA-F]{2})", r"\\u00$1"))
     bare = F.regexp_replace(token, r"\bNone\b", "null")
     bare = F.regexp_replace(bare, r"\bTrue\b", "true")
     bare = F.regexp_replace(bare, r"\bFalse\b", "false")
     bare = F.regexp_replace(bare, r",(\s*[\]}])", "$1")
-    return F.when(is_string, string_token).otherwise(bare)
+    needs_rewrite = token.rlike(r"None|True|False|,\s*[\]}]")
+    return (F.when(is_string, F.coalesce(string_token, token))
+            .when(needs_rewrite, bare)
+            .otherwise(token))
 
 
 def literal_to_json(text: Column) -> Column:
@@ -50,6 +56,25 @@ def literal_to_json(text: Column) -> Column:
 _CORRUPT = "_unreadable"
 
 
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once.
+
+    Inside higher-order functions Spark evaluates expressions without common
+    subexpression elimination, so an expression used several times would be
+    recomputed each time; binding it to a lambda variable avoids that.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _flagged(schema: StructType) -> tuple[StructType, dict]:
+    flagged = StructType(list(schema.fields) + [StructField(_CORRUPT, StringType())])
+    return flagged, dict(JSON_OPTIONS, columnNameOfCorruptRecord=_CORRUPT)
+
+
+def _readable(parsed: Column) -> Column:
+    return parsed.isNotNull() & parsed[_CORRUPT].isNull()
+
+
 def decode_literal(text: Column, schema: DataType) -> Column:
     """Typed value of a whole Python-literal cell; null when it is unreadable.
 
@@ -59,11 +84,9 @@ def decode_literal(text: Column, schema: DataType) -> Column:
     json_text = literal_to_json(text)
     if not isinstance(schema, StructType):
         return F.from_json(json_text, schema, JSON_OPTIONS)
-    flagged = StructType(list(schema.fields) + [StructField(_CORRUPT, StringType())])
-    options = dict(JSON_OPTIONS, columnNameOfCorruptRecord=_CORRUPT)
-    parsed = F.from_json(json_text, flagged, options)
-    readable = parsed.isNotNull() & parsed[_CORRUPT].isNull()
-    return F.when(readable, parsed.dropFields(_CORRUPT))
+    flagged, options = _flagged(schema)
+    return let(F.from_json(json_text, flagged, options),
+               lambda parsed: F.when(_readable(parsed), parsed.dropFields(_CORRUPT)))
 
 
 def innermost_dicts(text: Column) -> Column:
@@ -71,11 +94,15 @@ def innermost_dicts(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_INNERMOST_DICT), 1)
 
 
-def recover_members(text: Column, member_schema: DataType) -> Column:
+def recover_members(text: Column, member_schema: StructType) -> Column:
     """Members of a possibly broken list cell, each salvaged on its own.
 
     Pieces that do not read as a dict are skipped, so one broken member does
-    not lose the rest; an empty or missing cell gives an empty array.
+    not lose the rest; an empty or missing cell gives an empty array. Each
+    piece is parsed exactly once.
     """
-    decoded = F.transform(innermost_dicts(text), lambda piece: decode_literal(piece, member_schema))
-    return F.filter(decoded, lambda member: member.isNotNull())
+    flagged, options = _flagged(member_schema)
+    parsed = F.transform(innermost_dicts(text),
+                         lambda piece: F.from_json(literal_to_json(piece), flagged, options))
+    readable = F.filter(parsed, _readable)
+    return F.transform(readable, lambda member: member.dropFields(_CORRUPT))

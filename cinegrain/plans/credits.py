@@ -50,28 +50,17 @@ CREW_COLUMNS = ["id", "credit_id", "department", "job", "name", "profile_path",
                 "person_id"]
 
 
-def _repaired(member: Column, schema: T.StructType) -> Column:
-    """The member with every string field trimmed and repaired."""
-    return F.struct(*[
-        (repair_text(member[f.name]) if isinstance(f.dataType, T.StringType) else member[f.name])
-        .alias(f.name)
-        for f in schema.fields])
-
-
-def _members(cell: Column, schema: T.StructType) -> Column:
-    return F.transform(recover_members(cell, schema), lambda m: _repaired(m, schema))
-
-
 def parse_credit_lines(lines: DataFrame) -> DataFrame:
     """Every non-header credit line: whether it is accepted, its movie id and
-    the recovered cast and crew members."""
+    the recovered cast and crew members (text not yet repaired; repair runs
+    on the exploded members, where Spark compiles it)."""
     tokens = split_fields(F.col("line"))
     id_text = field(tokens, 3)
     accepted = (F.size(tokens) >= 3) & is_integer_text(id_text)
     return lines.select(
         "line_no", accepted.alias("accepted"), integer_value(id_text).alias("id"),
-        _members(field(tokens, 1), CAST_MEMBER).alias("cast"),
-        _members(field(tokens, 2), CREW_MEMBER).alias("crew"))
+        recover_members(field(tokens, 1), CAST_MEMBER).alias("cast"),
+        recover_members(field(tokens, 2), CREW_MEMBER).alias("crew"))
 
 
 def credit_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -79,9 +68,18 @@ def credit_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def accepted_credits(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted lines that recovered at least one cast or crew member."""
+    """Members of accepted lines; rejected lines keep null member lists.
+
+    Member lists are only ever exploded, so rejected lines (and lines with
+    no members) drop out there. A ``where`` on the parsed columns would be
+    pushed below the parsing projection by the optimizer and parse every
+    line twice.
+    """
     parsed = parse_credit_lines(credit_lines(spark, root))
-    return parsed.where(F.col("accepted") & ((F.size("cast") > 0) | (F.size("crew") > 0))).drop("accepted")
+    return parsed.select(
+        "line_no", "id",
+        F.when(F.col("accepted"), F.col("cast")).alias("cast"),
+        F.when(F.col("accepted"), F.col("crew")).alias("crew"))
 
 
 def build_credits_report(parsed: DataFrame) -> DataFrame:
@@ -115,10 +113,14 @@ def _merge_members(accepted: DataFrame, column: str, rules, columns) -> DataFram
     longest, first = rules
     exploded = accepted.select(F.col("id").alias("movie"), "line_no",
                                F.posexplode(column).alias("pos", "m"))
-    names = exploded.schema["m"].dataType.names
+    def value(f: T.StructField) -> Column:
+        raw = F.col("m")[f.name]
+        return repair_text(raw) if isinstance(f.dataType, T.StringType) else raw
+
     flat = exploded.select(
         "movie", F.struct("line_no", "pos").alias("_order"),
-        *[F.col("m")[n].alias("person_id" if n == "id" else n) for n in names])
+        *[value(f).alias("person_id" if f.name == "id" else f.name)
+          for f in exploded.schema["m"].dataType.fields])
     merged = flat.groupBy("movie", "credit_id").agg(
         *[longest_value(c, "_order").alias(c) for c in longest],
         *[first_value(c, "_order").alias(c) for c in first])

@@ -74,9 +74,21 @@ def movie_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_lines(spark, root, MOVIE_LINES, MOVIE_HEADER)
 
 
+def keep_accepted(verdicts: DataFrame) -> DataFrame:
+    """line_no, id and tokens of accepted lines.
+
+    Rows are kept by exploding a one-element array for accepted lines (and
+    nothing for rejected ones) rather than with ``where``: a filter on the
+    verdict would be pushed below the splitting projection by the optimizer
+    and split every line twice.
+    """
+    row = F.struct("line_no", "id", "tokens")
+    kept = verdicts.select(F.explode(F.when(F.col("reason").isNull(), F.array(row))).alias("r"))
+    return kept.select("r.line_no", "r.id", "r.tokens")
+
+
 def accepted_movie_lines(spark: SparkSession, root: str) -> DataFrame:
-    verdicts = movie_line_verdicts(movie_lines(spark, root))
-    return verdicts.where(F.col("reason").isNull()).select("line_no", "id", "tokens")
+    return keep_accepted(movie_line_verdicts(movie_lines(spark, root)))
 
 
 def build_quarantine(verdicts: DataFrame) -> DataFrame:
