@@ -41,7 +41,7 @@ def merge_entities(df: DataFrame, keys: Sequence[str], order: str | Column,
     return df.groupBy(*keys).agg(*aggs)
 
 
-def set_union(df: DataFrame, key: str, arrays: Sequence[str]) -> DataFrame:
+def set_union(df: DataFrame, key: str | Sequence[str], arrays: Sequence[str]) -> DataFrame:
     """One row per key with the sorted distinct union of each array column
     over the key's rows (nulls skipped, empty when there is nothing).
 
@@ -51,10 +51,11 @@ def set_union(df: DataFrame, key: str, arrays: Sequence[str]) -> DataFrame:
     def tag(name: str):
         return lambda x: F.struct(F.lit(name).alias("kind"), x.alias("value"))
 
+    keys = [key] if isinstance(key, str) else list(key)
     tagged = [F.transform(F.coalesce(F.col(a), F.array().cast(df.schema[a].dataType)), tag(a))
               for a in arrays]
-    items = df.select(key, F.explode_outer(F.concat(*tagged)).alias("item"))
-    return items.groupBy(key).agg(*[
+    items = df.select(*keys, F.explode_outer(F.concat(*tagged)).alias("item"))
+    return items.groupBy(*keys).agg(*[
         F.array_sort(F.collect_set(F.when(F.col("item.kind") == a, F.col("item.value")))).alias(a)
         for a in arrays
     ])

@@ -35,6 +35,7 @@ from cinegrain.functions.flags import loose_flag, strict_flag
 from cinegrain.functions.literals import decode_literal, recover_members
 from cinegrain.functions.text import blank_to_null, repair_text, strip_space
 from cinegrain.operators.merge import first_value, set_union
+from cinegrain.operators.upsert import BUCKET, EXISTING, upsert
 from cinegrain.sources.feeds import MOVIE_HEADER, MOVIE_LINES, read_lines
 from cinegrain.sources.sinks import layer_root, write_parquet, write_parquet_and_json
 
@@ -224,20 +225,47 @@ def movie_genres(spark: SparkSession, root: str) -> DataFrame:
 # Merge
 # --------------------------------------------------------------------------
 
-def merge_movie_fields(fields: DataFrame) -> DataFrame:
-    """One row per id: first non-null scalars in line order, sorted distinct
-    unions of the list fields; ids without a title are dropped.
+SCALAR_FIELDS = ["title", "tagline", "overview", "release_date", "belongs_to_collection", "adult"]
+LIST_FIELDS = ["genres", "spoken_languages", "production_companies"]
+
 
-    Scalars and lists are two aggregates on ``id`` that share the same
+def combine_movie_rows(rows: DataFrame, keys, order: str | Column) -> DataFrame:
+    """One row per key: first non-null scalars by ``order``, sorted distinct
+    unions of the list fields, titles not yet required.
+
+    Scalars and lists are two aggregates on the same keys that share one
     hash partitioning, so joining them adds no shuffle, and long text
     columns are not repeated once per list element.
     """
-    scalars = fields.groupBy("id").agg(*[
-        first_value(c, "line_no").alias(c)
-        for c in ["title", "tagline", "overview", "release_date", "belongs_to_collection", "adult"]])
-    lists = set_union(fields, "id", ["genres", "spoken_languages", "production_companies"])
-    merged = scalars.where(F.col("title").isNotNull()).join(lists, "id")
-    return merged.select(*MERGED_COLUMNS)
+    keys = list(keys)
+    scalars = rows.groupBy(*keys).agg(*[first_value(c, order).alias(c) for c in SCALAR_FIELDS])
+    lists = set_union(rows, keys, LIST_FIELDS)
+    return scalars.join(lists, keys)
+
+
+def merge_movie_fields(fields: DataFrame) -> DataFrame:
+    """One row per id: first non-null scalars in line order, sorted distinct
+    unions of the list fields; ids without a title are dropped."""
+    merged = combine_movie_rows(fields, ["id"], "line_no")
+    return merged.where(F.col("title").isNotNull()).select(*MERGED_COLUMNS)
+
+
+def merge_movie_batch(fields: DataFrame, target: str, buckets: int = 64) -> DataFrame:
+    """Merge decoded fields of a later batch of movie lines into the merge
+    table at ``target`` and return the silver movies view of it.
+
+    The table keeps every id, titled or not, so a title arriving later still
+    counts. Lines of the batch come after every line already merged, so a
+    stored non-null scalar never changes (it is the first in line order);
+    the batch only fills stored nulls and adds list elements. The result
+    equals merging all lines at once, and merging a batch twice changes
+    nothing. Only the hash buckets holding the batch's ids are rewritten.
+    """
+    batch = combine_movie_rows(fields, ["id"], "line_no").select(*MERGED_COLUMNS)
+    earlier_first = -F.col(EXISTING)
+    table = upsert(target, batch, ["id"], buckets=buckets,
+                   combine=lambda rows: combine_movie_rows(rows, [BUCKET, "id"], earlier_first))
+    return table.where(F.col("title").isNotNull()).select(*MERGED_COLUMNS)
 
 
 def merged_movies_frame(spark: SparkSession, root: str, as_of=PINNED_AS_OF) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cinegrain.functions.ratings import epoch_to_timestamp, in_timestamp_range, is_valid_rating
 from cinegrain.operators.latest import latest_per_key
+from cinegrain.operators.upsert import EXISTING, upsert
 from cinegrain.operators.ordered import previous_in_order, running_totals, sessionize
 from cinegrain.sources.feeds import read_links, read_ratings
 from cinegrain.sources.sinks import layer_root, write_json, write_parquet
@@ -33,14 +34,24 @@ SESSION_GAP_SECONDS = 1800
 # Silver ratings
 # --------------------------------------------------------------------------
 
-def build_silver_ratings(ratings: DataFrame) -> DataFrame:
-    """Latest row per (userId, movieId), then validated, with ``rating_time``.
+RATING_KEYS = ["userId", "movieId"]
+RAW_COLUMNS = ["userId", "movieId", "rating", "timestamp", "src_pos"]
 
-    ``ratings`` needs userId, movieId, rating, timestamp and ``src_pos`` (the
-    arrival order used to break timestamp ties).
-    """
-    keyed = ratings.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull())
-    latest = latest_per_key(keyed, ["userId", "movieId"], "timestamp", "src_pos")
+
+def newest_first() -> list:
+    """Upsert order that puts the winning row of a (userId, movieId) first:
+    newest timestamp (null last); on equal timestamps the row already in the
+    table, then the earliest arrival."""
+    return [F.col("timestamp").desc_nulls_last(), F.col(EXISTING).desc(), F.col("src_pos").asc()]
+
+
+def keyed_ratings(ratings: DataFrame) -> DataFrame:
+    return ratings.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull())
+
+
+def valid_silver_rows(latest: DataFrame) -> DataFrame:
+    """Silver rows from the latest raw row per key: invalid latest rows are
+    dropped (they hide older valid rows) and ``rating_time`` is added."""
     valid = latest.where(
         is_valid_rating(F.col("rating"))
         & F.coalesce(in_timestamp_range(F.col("timestamp")), F.lit(False)))
@@ -49,6 +60,30 @@ def build_silver_ratings(ratings: DataFrame) -> DataFrame:
         epoch_to_timestamp(F.col("timestamp")).alias("rating_time"))
 
 
+def build_silver_ratings(ratings: DataFrame) -> DataFrame:
+    """Latest row per (userId, movieId), then validated, with ``rating_time``.
+
+    ``ratings`` needs userId, movieId, rating, timestamp and ``src_pos`` (the
+    arrival order used to break timestamp ties).
+    """
+    latest = latest_per_key(keyed_ratings(ratings), RATING_KEYS, "timestamp", "src_pos")
+    return valid_silver_rows(latest)
+
+
+def merge_ratings(batch: DataFrame, target: str, buckets: int = 64) -> DataFrame:
+    """Upsert raw rating rows into the latest-row table at ``target`` and
+    return the silver view of the merged table.
+
+    The table keeps the latest raw row of every (userId, movieId), invalid
+    ones included: an invalid newer row must keep hiding older valid rows
+    when later batches arrive, so it cannot simply be deleted. ``batch``
+    needs the raw columns plus ``src_pos``. Merging a batch twice leaves the
+    table unchanged.
+    """
+    rows = keyed_ratings(batch).select(*RAW_COLUMNS)
+    return valid_silver_rows(upsert(target, rows, RATING_KEYS, newest_first(), buckets))
+
+
 def silver_ratings_frame(spark: SparkSession, root: str) -> DataFrame:
     """Silver ratings computed from the raw feed (not written)."""
     return build_silver_ratings(read_ratings(spark, root))
