@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cinegrain.functions.ratings import epoch_to_timestamp, in_timestamp_range, is_valid_rating
 from cinegrain.operators.latest import latest_per_key
 from cinegrain.operators.upsert import EXISTING, upsert
+from cinegrain.operators.pairs import pairs_in_groups
 from cinegrain.operators.ordered import previous_in_order, running_totals, sessionize
 from cinegrain.sources.feeds import read_links, read_ratings
 from cinegrain.sources.sinks import layer_root, write_json, write_parquet
@@ -84,6 +85,39 @@ def merge_ratings(batch: DataFrame, target: str, buckets: int = 64) -> DataFrame
     return valid_silver_rows(upsert(target, rows, RATING_KEYS, newest_first(), buckets))
 
 
+def item_cosine_neighbours(spark: SparkSession, root: str, top: int = 5,
+                           min_common: int = 5, block_size: int = 2048) -> DataFrame:
+    """For each movie, the ``top`` movies most similar by cosine over the
+    users' silver ratings (a missing rating counts as 0), among movies
+    sharing at least ``min_common`` raters; ties go to the smaller movieId.
+
+    Dot products come from co-rated pairs per user (a user with very many
+    ratings is split into blocks by ``operators.pairs``) summed with a
+    partial aggregate; norms use every rating of a movie. A movie whose
+    ratings are all 0 has no direction, so it has no similarities.
+    """
+    silver = silver_ratings_frame(spark, root).select("userId", "movieId", "rating")
+    norms = silver.groupBy("movieId").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"))
+    pairs = pairs_in_groups(silver, "userId", "movieId", carry=["rating"], block_size=block_size)
+    dots = (pairs.groupBy("a", "b")
+            .agg(F.sum(F.col("rating_a") * F.col("rating_b")).alias("dot"),
+                 F.count(F.lit(1)).alias("common_users"))
+            .where(F.col("common_users") >= min_common))
+    na = norms.select(F.col("movieId").alias("a"), F.col("norm").alias("na"))
+    nb = norms.select(F.col("movieId").alias("b"), F.col("norm").alias("nb"))
+    scored = (dots.join(na, "a").join(nb, "b")
+              .where((F.col("na") > 0) & (F.col("nb") > 0))
+              .select("a", "b", (F.col("dot") / (F.col("na") * F.col("nb"))).alias("similarity"),
+                      "common_users"))
+    both = scored.select(F.col("a").alias("movieId"), F.col("b").alias("neighbour"), "similarity",
+                         "common_users").unionByName(
+        scored.select(F.col("b").alias("movieId"), F.col("a").alias("neighbour"), "similarity",
+                      "common_users"))
+    w = Window.partitionBy("movieId").orderBy(F.col("similarity").desc(), F.col("neighbour").asc())
+    return (both.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= top)
+            .drop("_rank"))
+
+
 def silver_ratings_frame(spark: SparkSession, root: str) -> DataFrame:
     """Silver ratings computed from the raw feed (not written)."""
     return build_silver_ratings(read_ratings(spark, root))
@@ -390,3 +424,23 @@ WHERE rating >= 4.0 AND NOT isnan(rating)"""
 ORPHAN_RATINGS_SQL = SILVER_RATINGS_CTE + """
 SELECT * FROM silver s
 WHERE NOT EXISTS (SELECT 1 FROM movie_links l WHERE l.movieId = s.movieId)"""
+
+ITEM_COSINE_NEIGHBOURS_SQL = SILVER_RATINGS_CTE + """
+, norms AS (
+    SELECT movieId, sqrt(sum(rating * rating)) AS norm FROM silver GROUP BY movieId
+), dots AS (
+    SELECT x.movieId AS a, y.movieId AS b, sum(x.rating * y.rating) AS dot, count(*) AS common_users
+    FROM silver x JOIN silver y ON x.userId = y.userId AND x.movieId < y.movieId
+    GROUP BY 1, 2 HAVING count(*) >= 5
+), scored AS (
+    SELECT a, b, dot / (na.norm * nb.norm) AS similarity, common_users
+    FROM dots JOIN norms na ON na.movieId = a JOIN norms nb ON nb.movieId = b
+    WHERE na.norm > 0 AND nb.norm > 0
+), both_ways AS (
+    SELECT a AS movieId, b AS neighbour, similarity, common_users FROM scored
+    UNION ALL
+    SELECT b AS movieId, a AS neighbour, similarity, common_users FROM scored
+)
+SELECT movieId, neighbour, similarity, common_users FROM (
+    SELECT *, row_number() OVER (PARTITION BY movieId ORDER BY similarity DESC, neighbour) AS rn
+    FROM both_ways) WHERE rn <= 5"""
