@@ -7,9 +7,10 @@ previous state twice, so without the cut the plan would double with every
 step; with it a long run keeps a constant plan and a lost executor only
 costs the current step.
 
-* ``connected_components`` works on the bipartite node-group graph (nodes
-  linked through a shared group), so groups are never expanded into pairs:
-  each step passes the smallest label from nodes to their groups and back.
+* ``connected_components`` links the members of a group to its smallest
+  member, so groups are never expanded into pairs, and then contracts the
+  graph by alternating large-star and small-star steps until only stars
+  remain. The number of steps grows with the logarithm of the longest chain.
   Aggregates are partial (min), so a huge group costs no single task.
 * ``pagerank`` runs weighted power iteration until no rank moves by more
   than the tolerance.
@@ -28,29 +29,38 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(memberships: DataFrame, node: str, group: str,
-                         max_steps: int = 1000) -> DataFrame:
+def connected_components(memberships: DataFrame, node: str, group: str) -> DataFrame:
     """``node`` and ``component``: the smallest node reachable through
     shared groups (itself when it shares none)."""
     ensure_checkpoint_dir(memberships.sparkSession)
-    links = memberships.select(node, group).where(F.col(group).isNotNull()).distinct()
-    links = links.persist(StorageLevel.MEMORY_AND_DISK)
-    labels = memberships.select(node).distinct().select(node, F.col(node).alias("label"))
-    labels = _cut(labels)
-    for step in range(1, max_steps + 1):
-        group_label = links.join(labels, node).groupBy(group).agg(F.min("label").alias("label"))
-        offered = links.join(group_label, group).select(node, "label")
-        best = labels.unionByName(offered).groupBy(node).agg(F.min("label").alias("label"))
-        best = _cut(best)
-        changed = best.join(labels.withColumnRenamed("label", "_old"), node) \
-            .where(F.col("label") < F.col("_old")).limit(1).count()
-        labels = best
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_steps} steps")
-    links.unpersist()
-    return labels.select(node, F.col("label").alias("component"))
+    hubs = memberships.where(F.col(group).isNotNull()).groupBy(group).agg(F.min(node).alias("v"))
+    edges = _cut(memberships.join(hubs, group).where(F.col(node) > F.col("v"))
+                 .select(F.col(node).alias("u"), "v").distinct())
+    before = None
+    while (now := _fingerprint(edges)) != before:
+        edges, before = _cut(_small_star(_large_star(edges))), now
+    roots = edges.select(F.col("u").alias(node), F.col("v").alias("component"))
+    return (memberships.select(node).where(F.col(node).isNotNull()).distinct().join(roots, node, "left")
+            .select(node, F.coalesce("component", node).alias("component")))
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link the larger neighbours of each node to its smallest neighbour."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return (both.join(least, "u").where(F.col("v") > F.col("u"))
+            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    others = edges.join(least, "u").where(F.col("v") > F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return least.select("u", F.col("m").alias("v")).unionByName(others).distinct()
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, node: str = "node", damping: float = 0.85,
