@@ -38,39 +38,45 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _slices(data: np.ndarray) -> Iterator[np.ndarray]:
+def _slices(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     start = 0
     while start < len(data):
         end = start + SLICE_BYTES
         while end < len(data) and not _IS_SPACE[data[end]]:
             end += 1
-        yield data[start:end]
+        yield start, data[start:end]
         start = end
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash for each word of the text, in order."""
-    found = []
-    for data in _slices(np.frombuffer(text, dtype=np.uint8)):
+def words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of the text: its 64-bit hash, first byte and end."""
+    found = [(np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64))]
+    for offset, data in _slices(np.frombuffer(text, dtype=np.uint8)):
         outside = np.ones(len(data) + 2, dtype=bool)
         outside[1:-1] = _IS_SPACE[data]
         edges = np.flatnonzero(outside[1:] != outside[:-1])
         starts, ends = edges[::2], edges[1::2]
-        powers, inverses = _powers(1 << max(17, len(data).bit_length()))
-        sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_VALUES[data] * powers[:len(data)], out=sums[1:])
-        found.append(_mixed((sums[ends] - sums[starts]) * inverses[starts]))
-    return np.concatenate(found) if found else np.empty(0, dtype=np.uint64)
+        hashes = _mixed(run_hashes(_VALUES[data], starts, ends))
+        found.append((hashes, starts + offset, ends + offset))
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of ``values[start:end]`` for each start and end."""
+    powers, inverses = _powers(1 << max(17, len(values).bit_length()))
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * powers[:len(values)], out=sums[1:])
+    return (sums[ends] - sums[starts]) * inverses[starts]
 
 
 def shingle_set(text: bytes, width: int = 5) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``width`` words. A shorter text
     is one shingle; a text without words has none."""
-    words = word_hashes(text)
-    if not len(words):
-        return words
-    runs = max(1, len(words) - width + 1)
-    hashes = np.full(runs, min(len(words), width), dtype=np.uint64)
-    for k in range(min(len(words), width)):
-        hashes = hashes * np.uint64(_FACTOR) + words[k:k + runs]
+    own, _, _ = words(text)
+    if not len(own):
+        return own
+    runs = max(1, len(own) - width + 1)
+    hashes = np.full(runs, min(len(own), width), dtype=np.uint64)
+    for k in range(min(len(own), width)):
+        hashes = hashes * np.uint64(_FACTOR) + own[k:k + runs]
     return np.unique(_mixed(hashes))
