@@ -190,8 +190,7 @@ def similar_components(docs: DataFrame) -> DataFrame:
 
     whole = (texts.select("row_id", "text").join(small(costly.drop("n_shingles")), "row_id")
              .select("node", "set_hash", "text").mapInArrow(_whole_sets, "node long, shingle long"))
-    held = whole.groupBy("shingle").agg(F.min("node").alias("a"), F.max("node").alias("b"),
-                                        F.count(F.lit(1)).alias("n")).where("a < b").select("shingle", "n")
+    held = whole.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     entries = F.array_sort(F.collect_set(F.struct("n", "shingle")))
     sets = (whole.join(held, "shingle").groupBy("node").agg(entries.alias("entries"))
             .join(costly.select("node", "n_shingles"), "node")

@@ -71,7 +71,11 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 def shingle_set(text: bytes, width: int = 5) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``width`` words. A shorter text
-    is one shingle; a text without words has none."""
+    is one shingle; a text without words has none.
+
+    Hashes have 48 bits: two sets of a thousand shingles then agree by chance
+    on one in about one pair of 300 million, and a shuffle is a fifth smaller
+    than with 64."""
     own, _, _ = words(text)
     if not len(own):
         return own
@@ -79,4 +83,4 @@ def shingle_set(text: bytes, width: int = 5) -> np.ndarray:
     hashes = np.full(runs, min(len(own), width), dtype=np.uint64)
     for k in range(min(len(own), width)):
         hashes = hashes * np.uint64(_FACTOR) + own[k:k + runs]
-    return np.unique(_mixed(hashes))
+    return np.unique(_mixed(hashes) >> np.uint64(16))
