@@ -25,11 +25,11 @@ from cinegrain.functions.text import strip_space
 
 # One field: optional leading spaces, then a quoted token (body with doubled
 # quotes, optionally closed and followed by literal text) or an unquoted run.
-# The body is written as an unrolled loop so that long quoted cells do not
-# recurse per character inside the regex engine.
-_FIELD = r',(?: *)("[^"]*(?:""[^"]*)*(?:"[^,]*)?|[^,]*)'
-_QUOTED_BODY = r'^"([^"]*(?:""[^"]*)*)'
-_QUOTED_TAIL = r'^"[^"]*(?:""[^"]*)*"(.*)$'
+# The body's loops are possessive: they never step back, so a cell with very
+# many quotes needs no stack in the regex engine.
+_FIELD = r',(?: *)("[^"]*+(?:""[^"]*+)*+(?:"[^,]*)?|[^,]*)'
+_QUOTED_BODY = r'^"([^"]*+(?:""[^"]*+)*+)'
+_QUOTED_TAIL = r'^"[^"]*+(?:""[^"]*+)*+"(.*)$'
 
 # Python-style integer text: optional sign, digits, single underscores between digits.
 _INTEGER = r'^[+-]?[0-9](?:_?[0-9])*$'
@@ -59,11 +59,11 @@ def field_count(tokens: Column) -> Column:
 
 def is_integer_text(text: Column) -> Column:
     """True when the trimmed text is an integer literal (sign and digit
-    grouping underscores allowed)."""
-    return F.coalesce(strip_space(text).rlike(_INTEGER), F.lit(False))
+    grouping underscores allowed) that a bigint can hold."""
+    return integer_value(text).isNotNull()
 
 
 def integer_value(text: Column) -> Column:
-    """The trimmed integer text as bigint; null when it is not an integer."""
+    """The trimmed integer text as bigint; null when it is none or too large."""
     cleaned = F.replace(strip_space(text), F.lit("_"), F.lit(""))
-    return F.when(is_integer_text(text), cleaned.try_cast("bigint"))
+    return F.when(strip_space(text).rlike(_INTEGER), cleaned.try_cast("bigint"))

@@ -4,8 +4,8 @@ JSON reader.
 Spark's JSON reader already accepts single-quoted strings, so the cell is
 only rewritten outside string tokens: ``None``/``True``/``False`` become
 JSON words and trailing commas before ``]`` or ``}`` go away. Inside string
-tokens ``\\xNN`` escapes become ``\\u00NN``; other backslash escapes are read
-by the parser itself. Words inside strings (``'None left'``) are never
+tokens ``\\xNN`` escapes become ``\\u00NN``, and a backslash that starts no
+escape stays one; other escapes are read by the parser itself. Words inside strings (``'None left'``) are never
 touched, because the cell is first cut into string and non-string tokens.
 """
 
@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 # A quoted string in either quote style (backslash escapes inside), a run of
 # text without quotes, or a stray quote character.
-_STRING = r"""'[^'\\]*(?:\\.[^'\\]*)*'|"[^"\\]*(?:\\.[^"\\]*)*\""""
+# Possessive loops keep long strings off the regex engine's stack.
+_STRING = r"""'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+\""""
 _TOKEN = "(" + _STRING + r"""|[^'"]+|['"])"""
 
 # Innermost brace pair: the unit of salvage for tolerant member recovery.
@@ -26,6 +27,7 @@ _INNERMOST_DICT = r"(\{[^{}]*\})"
 JSON_OPTIONS = {
     "allowSingleQuotes": "true",
     "allowBackslashEscapingAnyCharacter": "true",
+    "allowUnquotedControlChars": "true",
     "allowNonNumericNumbers": "false",
     "mode": "PERMISSIVE",
 }
@@ -35,8 +37,10 @@ def _rewrite_token(token: Column) -> Column:
     # Most tokens need no change; cheap guards keep the regex rewrites for
     # the few that do.
     is_string = token.startswith("'") | token.startswith('"')
-    string_token = F.when(
-        token.contains("\\x"), F.regexp_replace(token, r"\\x([0-9a-fA-F]{2})", r"\\u00$1"))
+    # An escape starts at a backslash after an even number of others.
+    escapes = F.regexp_replace(token, r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
+    escapes = F.regexp_replace(escapes, r"""(?<!\\)((?:\\\\)*+)\\(?![\\'"bfnrtu])""", r"$1\\\\")
+    string_token = F.when(token.contains("\\"), escapes)
     bare = F.regexp_replace(token, r"\bNone\b", "null")
     bare = F.regexp_replace(bare, r"\bTrue\b", "true")
     bare = F.regexp_replace(bare, r"\bFalse\b", "false")
@@ -78,15 +82,12 @@ def _readable(parsed: Column) -> Column:
 def decode_literal(text: Column, schema: DataType) -> Column:
     """Typed value of a whole Python-literal cell; null when it is unreadable.
 
-    A malformed dict would otherwise come back as a struct of nulls, so dict
-    schemas carry a corrupt-record field that flags unreadable text.
+    The text is read as the only element of a list, so anything that follows
+    the literal makes the cell unreadable.
     """
-    json_text = literal_to_json(text)
-    if not isinstance(schema, StructType):
-        return F.from_json(json_text, schema, JSON_OPTIONS)
-    flagged, options = _flagged(schema)
-    return let(F.from_json(json_text, flagged, options),
-               lambda parsed: F.when(_readable(parsed), parsed.dropFields(_CORRUPT)))
+    wrapped = F.concat(F.lit("["), literal_to_json(text), F.lit("]"))
+    return let(F.from_json(wrapped, ArrayType(schema), JSON_OPTIONS),
+               lambda found: F.when(F.size(found) == 1, F.get(found, 0)))
 
 
 def innermost_dicts(text: Column) -> Column:
@@ -99,10 +100,18 @@ def recover_members(text: Column, member_schema: StructType) -> Column:
 
     Pieces that do not read as a dict are skipped, so one broken member does
     not lose the rest; an empty or missing cell gives an empty array. Each
-    piece is parsed exactly once.
+    piece is parsed exactly once. A field of another type than the schema's
+    is converted if its text allows it and null otherwise.
     """
-    flagged, options = _flagged(member_schema)
+    as_text = StructType([StructField(f.name, StringType()) for f in member_schema.fields])
+    flagged, options = _flagged(as_text)
     parsed = F.transform(innermost_dicts(text),
                          lambda piece: F.from_json(literal_to_json(piece), flagged, options))
-    readable = F.filter(parsed, _readable)
-    return F.transform(readable, lambda member: member.dropFields(_CORRUPT))
+    return F.transform(F.filter(parsed, _readable), lambda member: F.struct(
+        *[_typed(member[f.name], f.dataType).alias(f.name) for f in member_schema.fields]))
+
+
+def _typed(text: Column, kind: DataType) -> Column:
+    if isinstance(kind, StringType):
+        return text
+    return F.regexp_replace(text, r"\.0+$", "").try_cast(kind)

@@ -43,9 +43,6 @@ MOVIE_FIELDS = 24
 ADULT, COLLECTION, BUDGET, GENRES, ID = 1, 2, 3, 4, 6
 OVERVIEW, COMPANIES, RELEASE_DATE, REVENUE, LANGUAGES, TAGLINE, TITLE = 10, 13, 15, 16, 18, 20, 21
 
-# The date that pins "not in the future" for repeatable runs.
-PINNED_AS_OF = dt.date(2026, 12, 31)
-
 SHORT = "short"
 BAD_ID = "bad_id"
 
@@ -154,7 +151,7 @@ def genre_names(cell: Column) -> Column:
     return F.filter(names, lambda n: n.isNotNull())
 
 
-def decoded_fields(accepted: DataFrame, as_of=PINNED_AS_OF) -> DataFrame:
+def decoded_fields(accepted: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """All decoded fields of each accepted line (one pass over the tokens)."""
     t = F.col("tokens")
     return accepted.select(
@@ -201,7 +198,7 @@ def movie_languages(spark: SparkSession, root: str) -> DataFrame:
         strict_list(field(F.col("tokens"), LANGUAGES), _LANGUAGE, "iso_639_1").alias("languages"))
 
 
-def movie_release_dates(spark: SparkSession, root: str, as_of=PINNED_AS_OF) -> DataFrame:
+def movie_release_dates(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     return accepted_movie_lines(spark, root).select(
         "line_no", "id",
         standardize_date(field(F.col("tokens"), RELEASE_DATE), as_of).alias("release_date"))
@@ -268,7 +265,7 @@ def merge_movie_batch(fields: DataFrame, target: str, buckets: int = 64) -> Data
     return table.where(F.col("title").isNotNull()).select(*MERGED_COLUMNS)
 
 
-def merged_movies_frame(spark: SparkSession, root: str, as_of=PINNED_AS_OF) -> DataFrame:
+def merged_movies_frame(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     return merge_movie_fields(decoded_fields(accepted_movie_lines(spark, root), as_of))
 
 

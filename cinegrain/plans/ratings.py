@@ -264,25 +264,13 @@ def approx_rating_median(spark: SparkSession, root: str, accuracy: int = 10000)
         F.count(F.lit(1)).alias("ratings"))
 
 
-def approx_distinct_raters(spark: SparkSession, root: str, rsd: float = 0.01,
-                           exact_below: int = 1000) -> DataFrame:
-    """Distinct raters per movie over the raw feed.
-
-    A HyperLogLog sketch per movie gives the estimate; movies whose estimate
-    is below ``exact_below`` are recounted exactly (their groups are small
-    by construction), so small counts are exact and large ones are within
-    the sketch's error.
-    """
+def approx_distinct_raters(spark: SparkSession, root: str, log_entries: int = 13) -> DataFrame:
+    """Distinct raters per movie over the raw feed, from one sketch per movie:
+    exact up to its ``2**log_entries`` entries, within about 1% beyond."""
     ratings = read_ratings(spark, root, with_position=False).where(
         F.col("userId").isNotNull() & F.col("movieId").isNotNull())
-    estimate = ratings.groupBy("movieId").agg(
-        F.approx_count_distinct("userId", rsd).alias("estimate"))
-    small = estimate.where(F.col("estimate") < exact_below).select("movieId")
-    exact = (ratings.join(small, "movieId", "left_semi")
-             .select("movieId", "userId").distinct()
-             .groupBy("movieId").agg(F.count(F.lit(1)).alias("exact")))
-    return estimate.join(exact, "movieId", "left").select(
-        "movieId", F.coalesce("exact", "estimate").cast("bigint").alias("raters"))
+    return ratings.groupBy("movieId").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("userId", log_entries)).cast("bigint").alias("raters"))
 
 
 # --------------------------------------------------------------------------

@@ -61,7 +61,9 @@ def read_rating_stream(spark: SparkSession, source: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """The ratings at ``source`` (a folder of Parquet files, or one file) as a
     stream with ``src_pos``, the arrival position of each row."""
-    reader = spark.readStream.schema(RATING_SCHEMA)
+    # Files count however old they are; by default a file a week older than
+    # the newest one seen would be skipped.
+    reader = spark.readStream.schema(RATING_SCHEMA).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, source):
