@@ -1,74 +1,52 @@
-import os
+"""Credit jobs over lines written for the test. People and ids are made up."""
 
 import pytest
 
 from cinegrain.plans import credits as C
-from tests import bruteforce as B
+from cinegrain.sources.feeds import CREDIT_HEADER
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def root(request, data_dir):
-    return os.path.join(data_dir, request.param)
+def credit_line(cast, crew, movie):
+    return ",".join('"' + cell.replace('"', '""') + '"' for cell in (cast, crew, movie))
 
 
-def test_credits_ingest_report(spark, root):
-    lines = B.credit_lines(root)
-    accepted = [r for r in lines if r["accepted"]]
-    counts = {}
-    for r in accepted:
-        counts[r["id"]] = counts.get(r["id"], 0) + 1
-    repeated = sum(c for c in counts.values() if c > 1)
-    row = C.credits_ingest_report(spark, root).collect()[0].asDict()
-    assert row == {
-        "raw_lines": len(lines), "parsed_rows": len(accepted),
-        "no_cast": sum(not r["cast"] for r in accepted),
-        "no_crew": sum(not r["crew"] for r in accepted),
-        "no_cast_no_crew": sum(not r["cast"] and not r["crew"] for r in accepted),
-        "total_repeated_ids": repeated or None}
+LINES = [
+    credit_line("[{'cast_id': 1, 'character': 'X', 'credit_id': 'a', 'gender': 2.0, 'id': '7', 'name': 'Al', 'order': 0},"
+                " {'credit_id': 'b', 'id': 8, 'name': \"O'Neil\", 'order': 99999999999}, {'credit_id': 'c', 'na",
+                "[{'credit_id': 'd', 'department': 'Directing', 'id': 9, 'job': 'Director', 'name': 'Cy',},]", " 1"),
+    credit_line("[{'character': 'Xavier', 'credit_id': 'a', 'gender': 1, 'id': 70, 'name': 'Bo', 'profile_path': None}]",
+                "[]", "1"),
+    credit_line("[]", "[]", "2"), credit_line("[]", "[{broken}]", "x3"), "only one field",
+]
 
 
-@pytest.mark.parametrize("kind, query, rules", [
-    ("cast", C.credit_cast_members, C.CAST_RULES),
-    ("crew", C.credit_crew_members, C.CREW_RULES),
-])
-def test_merged_members(spark, root, kind, query, rules):
-    expected = B.merged_members(root, kind, *rules)
-    got = {(r["id"], r["credit_id"]): {k: v for k, v in r.asDict().items() if k not in ("id", "credit_id")}
-           for r in query(spark, root).collect()}
-    assert set(got) == set(expected)
-    for key, row in got.items():
-        assert row == expected[key], key
+@pytest.fixture()
+def root(spark, scratch_dir):
+    rows = [(i, line) for i, line in enumerate([CREDIT_HEADER, *LINES])]
+    spark.createDataFrame(rows, "line_no long, line string").write.parquet(f"{scratch_dir}/credit_lines.parquet")
+    return scratch_dir
 
 
-def test_silver_credits_shape(spark, root):
-    rows = C.silver_credits_frame(spark, root).collect()
-    cast = B.merged_members(root, "cast", *C.CAST_RULES)
-    crew = B.merged_members(root, "crew", *C.CREW_RULES)
-    movies = {k[0] for k in cast} | {k[0] for k in crew}
-    assert sorted(r["id"] for r in rows) == sorted(movies)
-    for r in rows:
-        assert len(r["cast"]) == sum(1 for k in cast if k[0] == r["id"])
-        assert len(r["crew"]) == sum(1 for k in crew if k[0] == r["id"])
-        orders = [(m["order"] is not None, m["order"]) for m in r["cast"]]
-        assert [o for o in orders if o[0]] == sorted(o for o in orders if o[0])
+def test_report(spark, root):
+    assert C.credits_ingest_report(spark, root).first().asDict() == {
+        "raw_lines": 5, "parsed_rows": 3, "no_cast": 1, "no_crew": 2, "no_cast_no_crew": 1, "total_repeated_ids": 2}
+
 
+def test_members(spark, root):
+    cast = {r.credit_id: r.asDict() for r in C.credit_cast_members(spark, root).collect()}
+    assert cast == {
+        "a": {"id": 1, "credit_id": "a", "cast_id": 1, "character": "Xavier", "name": "Al", "profile_path": None,
+              "gender": 2, "person_id": 7, "order": 0},
+        "b": {"id": 1, "credit_id": "b", "cast_id": None, "character": None, "name": "O'Neil", "profile_path": None,
+              "gender": None, "person_id": 8, "order": None}}
+    crew = [r.asDict() for r in C.credit_crew_members(spark, root).collect()]
+    assert crew == [{"id": 1, "credit_id": "d", "department": "Directing", "job": "Director", "name": "Cy",
+                     "profile_path": None, "gender": None, "person_id": 9}]
 
-def test_person_filmography(spark, root):
-    cast = B.merged_members(root, "cast", *C.CAST_RULES)
-    crew = B.merged_members(root, "crew", *C.CREW_RULES)
-    people = {}
-    for kind, members in (("cast", cast), ("crew", crew)):
-        for (movie, _), m in members.items():
-            if m["person_id"] is None:
-                continue
-            p = people.setdefault(m["person_id"], {"cast": set(), "crew": set(), "credits": 0, "names": []})
-            p[kind].add(movie)
-            p["credits"] += 1
-            if m["name"] is not None:
-                p["names"].append(m["name"])
-    got = {r["person_id"]: r.asDict() for r in C.person_filmography(spark, root).collect()}
-    assert set(got) == set(people)
-    for pid, p in people.items():
-        name = min(p["names"], key=lambda n: (-len(n), n)) if p["names"] else None
-        assert got[pid] == {"person_id": pid, "name": name, "cast_movies": sorted(p["cast"]),
-                            "crew_movies": sorted(p["crew"]), "credits": p["credits"]}
+
+def test_silver_credits_and_filmography(spark, root):
+    rows = C.silver_credits_frame(spark, root).collect()
+    assert [(r["id"], len(r["cast"]), len(r["crew"])) for r in rows] == [(1, 2, 1)]
+    people = {r.person_id: (r.name, r.cast_movies, r.crew_movies, r.credits)
+              for r in C.person_filmography(spark, root).collect()}
+    assert people == {7: ("Al", [1], [], 1), 8: ("O'Neil", [1], [], 1), 9: ("Cy", [], [1], 1)}

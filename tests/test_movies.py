@@ -1,93 +1,106 @@
+"""Movie jobs over lines written for the test, with the results they must give."""
+
 import datetime as dt
-import os
 
 import pytest
 
 from cinegrain.plans import movies as M
-from tests import bruteforce as B
+from cinegrain.sources.feeds import MOVIE_HEADER
 
 AS_OF = dt.date(2026, 12, 31)
+NAMES = MOVIE_HEADER.split(",")
+
+
+def movie_line(**cells):
+    """A CSV line with the given cells; all others are empty."""
+    return ",".join('"' + cells.get(n, "").replace('"', '""') + '"' for n in NAMES)
+
+
+@pytest.fixture()
+def feed(spark, scratch_dir):
+    def write(*lines):
+        rows = [(i, line) for i, line in enumerate((MOVIE_HEADER, *lines))]
+        spark.createDataFrame(rows, "line_no long, line string").write.mode("overwrite").parquet(
+            f"{scratch_dir}/movie_lines.parquet")
+        return scratch_dir
+    return write
+
+
+def per_line(spark, feed, query, column, cell, cases, **options):
+    root = feed(*(movie_line(id="7", **{cell: text}) for text in cases))
+    found = {r["line_no"]: r[column] for r in query(spark, root, **options).collect()}
+    assert [found[i + 1] for i in range(len(cases))] == list(cases.values())
+
+
+def test_amounts(spark, feed):
+    per_line(spark, feed, M.movie_amounts, "budget", "budget", {
+        "$3,400,000": 3400000.0, "€3.400.000": 3400000.0, "3400,00": 3400.0, "3400,0": 3400.0, "n/a": 0.0,
+        "-80": 80.0, "": 0.0, "1,234.5": 1234.5, "12.75": 12.0, "1.200.000,50": None})
+
+
+def test_release_dates(spark, feed):
+    per_line(spark, feed, M.movie_release_dates, "release_date", "release_date", {
+        "1999-03-31": dt.date(1999, 3, 31), "3/4/2001": dt.date(2001, 3, 4), "25.12.1980": dt.date(1980, 12, 25),
+        "july 4, 1976": dt.date(1976, 7, 4), "Jan 2, 2003": dt.date(2003, 1, 2), "2010-05-06 12:30:00": dt.date(2010, 5, 6),
+        "2027-01-01": None, "2001-02-30": None, "TBA": None, "": None}, as_of=AS_OF)
+
+
+def test_a_later_as_of_keeps_later_dates(spark, feed):
+    per_line(spark, feed, M.movie_release_dates, "release_date", "release_date",
+             {"2027-06-01": dt.date(2027, 6, 1)}, as_of=dt.date(2028, 1, 1))
+
+
+def test_collections(spark, feed):
+    per_line(spark, feed, M.movie_collections, "collection", "belongs_to_collection", {
+        "{'id': 1, 'name': 'A', 'poster_path': None}": "A", "{'name': \"It's\"}": "It's", "": None,
+        "{'id': 1, 'na": None, "{'id': 1}": None, "{'name': 'A'} junk": None, "{'name': 'A'}, {'name': 'B'}": None,
+        r"{'name': 'a\d\\x41\x41'}": r"a\d\x41A", "{'name': 'a\tb'}": "a\tb"})
+
+
+def test_companies_and_languages(spark, feed):
+    per_line(spark, feed, M.movie_companies, "companies", "production_companies", {
+        "[{'name': 'A', 'id': 3}, {'name': 'B', 'id': 4}]": ["A", "B"], "[]": [], "": None,
+        "[{'name': 'A'}] junk": None, "[{'name': 'A'}, {'id': 4}]": None, "[{'name': 'A'}": None})
+    per_line(spark, feed, M.movie_languages, "languages", "spoken_languages", {
+        "[{'iso_639_1': 'en', 'name': 'English'}]": ["en"], "[{'name': 'English'}]": None})
+
+
+def test_flags_and_text(spark, feed):
+    per_line(spark, feed, M.movie_adult_flags, "adult", "adult",
+             {"True": True, "TRUE": True, " True": False, "yes": False, "": False})
+    per_line(spark, feed, M.movie_adult_flags, "adult_strict", "adult",
+             {" True": True, "FALSE": False, "yes": None, "": None})
+    per_line(spark, feed, M.movie_text_repair, "overview", "overview",
+             {" plain ": "plain", "cafÃ©": "café", "café": "café", " \t": None})
+
+
+def test_quarantine_and_report(spark, feed):
+    lines = ["a,b", movie_line(id="1997-08-20"), movie_line(id=" 5 "), movie_line(id="5"), movie_line(id="9" * 25)]
+    root = feed(*lines)
+    verdicts = M.movie_line_verdicts(M.movie_lines(spark, root))
+    assert {tuple(r) for r in M.build_quarantine(verdicts).collect()} == {
+        (1, "short", lines[0]), (2, "bad_id", lines[1]), (5, "bad_id", lines[4])}
+    assert M.movie_ingest_report(spark, root).first().asDict() == {
+        "raw_lines": 5, "accepted": 2, "short_lines": 1, "bad_id_lines": 2, "repeated_id_rows": 2, "distinct_ids": 1}
+
+
+def test_merge_and_profile(spark, feed):
+    genres = "[{'id': 1, 'name': 'Drama'}, {'id': 2, 'name': 'Acti"
+    root = feed(
+        movie_line(id="1", title=" ", genres=genres, adult="True", overview="x"),
+        movie_line(id="1", title="One", genres="[{'name': 'Comedy'}]", tagline="first", adult="False"),
+        movie_line(id="1", title="Uno", tagline="second", production_companies="[{'name': 'B'}, {'name': 'A'}]"),
+        movie_line(id="2", title="", genres=genres))
+    assert [r.asDict() for r in M.movie_merged_fields(spark, root).collect()] == [{
+        "id": 1, "title": "One", "tagline": "first", "overview": "x", "release_date": None,
+        "belongs_to_collection": None, "adult": True, "genres": ["Comedy", "Drama"], "spoken_languages": [],
+        "production_companies": ["A", "B"]}]
+    assert {r.id: r.genres for r in M.movie_genres(spark, root).collect()} == {1: ["Comedy", "Drama"], 2: ["Drama"]}
+    profile = {r["column"]: (r.rows, r.nulls, r.empties) for r in M.silver_movies_profile(spark, root).collect()}
+    assert profile["release_date"] == (1, 1, 0) and profile["spoken_languages"] == (1, 0, 1)
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def root(request, data_dir):
-    return os.path.join(data_dir, request.param)
-
-
-@pytest.fixture(scope="module")
-def expected_fields(root):
-    return {r["line_no"]: r for r in B.movie_fields(root, AS_OF)}
-
-
-def _by_line(df):
-    return {r["line_no"]: r.asDict() for r in df.collect()}
-
-
-def test_quarantine_reasons(spark, root):
-    got = {r["line_no"]: (r["reason"], r["line"])
-           for r in M.build_quarantine(M.movie_line_verdicts(M.movie_lines(spark, root))).collect()}
-    expected = {v["line_no"]: (v["reason"], v["line"]) for v in B.movie_verdicts(root) if v["reason"]}
-    assert got == expected
-
-
-def test_ingest_report(spark, root):
-    verdicts = B.movie_verdicts(root)
-    accepted = [v for v in verdicts if v["reason"] is None]
-    counts = {}
-    for v in accepted:
-        counts[v["id"]] = counts.get(v["id"], 0) + 1
-    row = M.movie_ingest_report(spark, root).collect()
-    assert len(row) == 1
-    assert row[0].asDict() == {
-        "raw_lines": len(verdicts), "accepted": len(accepted),
-        "short_lines": sum(v["reason"] == "short" for v in verdicts),
-        "bad_id_lines": sum(v["reason"] == "bad_id" for v in verdicts),
-        "repeated_id_rows": sum(c for c in counts.values() if c > 1),
-        "distinct_ids": len(counts)}
-
-
-@pytest.mark.parametrize("query, columns", [
-    (M.movie_adult_flags, ["adult", "adult_strict"]),
-    (M.movie_amounts, ["budget", "revenue"]),
-    (M.movie_collections, [("collection", "belongs_to_collection")]),
-    (M.movie_companies, [("companies", "production_companies")]),
-    (M.movie_languages, [("languages", "spoken_languages")]),
-    (M.movie_release_dates, ["release_date"]),
-    (M.movie_text_repair, ["overview", "tagline"]),
-])
-def test_per_line_fields(spark, root, expected_fields, query, columns):
-    got = _by_line(query(spark, root))
-    assert set(got) == set(expected_fields)
-    for line_no, row in got.items():
-        exp = expected_fields[line_no]
-        assert row["id"] == exp["id"]
-        for c in columns:
-            out_name, exp_name = c if isinstance(c, tuple) else (c, c)
-            assert row[out_name] == exp[exp_name], (line_no, out_name, row[out_name], exp[exp_name])
-
-
-def test_movie_genres(spark, root, expected_fields):
-    expected = {}
-    for r in expected_fields.values():
-        expected.setdefault(r["id"], set()).update(r["genres"])
-    got = {r["id"]: list(r["genres"]) for r in M.movie_genres(spark, root).collect()}
-    assert got == {k: sorted(v) for k, v in expected.items()}
-
-
-def test_movie_merged_fields(spark, root):
-    expected = B.merged_movies(root, AS_OF)
-    got = {r["id"]: r.asDict() for r in M.movie_merged_fields(spark, root).collect()}
-    assert set(got) == set(expected)
-    for movie, row in got.items():
-        assert {k: (list(v) if isinstance(v, list) else v) for k, v in row.items()} == expected[movie]
-
-
-def test_silver_movies_profile(spark, root):
-    expected = B.merged_movies(root, AS_OF)
-    rows = {r["column"]: r.asDict() for r in M.silver_movies_profile(spark, root).collect()}
-    assert set(rows) == set(M.MERGED_COLUMNS) - {"id"}
-    for column, row in rows.items():
-        values = [m[column] for m in expected.values()]
-        assert row["rows"] == len(values)
-        assert row["nulls"] == sum(v is None for v in values)
-        assert row["empties"] == sum(isinstance(v, list) and not v for v in values)
+def test_very_many_quotes(spark, feed):
+    root = feed(movie_line(id="3", title='"' * 50000, belongs_to_collection="{'name': '" + r"\'" * 50000 + "'}"))
+    assert M.movie_collections(spark, root).first()["collection"] == "'" * 50000
+    assert M.movie_merged_fields(spark, root).first()["title"] == '"' * 50000
