@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinegrain.plans import links as L
 from cinegrain.plans import ratings as R
@@ -40,3 +41,12 @@ def test_rating_query_matches_sql(spark, root, name, sql):
 def test_links_match_sql(spark, root):
     assert_same_rows(L.silver_links(spark, root), root, L.SILVER_LINKS_SQL)
     assert_same_rows(L.link_fanout_report(spark, root), root, L.LINK_FANOUT_REPORT_SQL)
+
+
+def test_distinct_raters_are_exact_for_small_counts(spark, sf_small):
+    ratings = spark.read.parquet(f"{sf_small}/ratings.parquet").where("userId is not null and movieId is not null")
+    exact = {r["movieId"]: r["n"] for r in
+             ratings.groupBy("movieId").agg(F.count_distinct("userId").alias("n")).collect()}
+    found = {r["movieId"]: r["raters"] for r in R.approx_distinct_raters(spark, sf_small).collect()}
+    assert set(found) == set(exact)
+    assert all(found[m] == n if n <= 100 else abs(found[m] - n) <= 0.05 * n for m, n in exact.items())
