@@ -1,77 +1,86 @@
-"""Keyed upsert into a Parquet table partitioned by hash bucket.
-
-The target table is stored partitioned by ``_bucket``, a hash of the key
-columns. An upsert reads only the buckets its updates touch (partition
-pruning on a list whose size is bounded by the bucket count), picks one
-winner per key from the old rows plus the updates, and rewrites just those
-buckets with dynamic partition overwrite. Untouched buckets are never read
-or written, so a small batch against a large table costs the batch plus the
-buckets it lands in.
-
-The default merge rule picks one winner per key by an ordering in which
-``_existing`` (1 for rows already in the table, 0 for updates) is
-available. A ``combine`` function can instead merge a key's rows field by
-field (it receives the old and new rows, hash-partitioned by ``_bucket``,
-and returns one row per key with ``_bucket``). Applying the same updates
-twice gives the same table as long as the rule is idempotent (a winner
-ties with its own earlier copy; unions and first values absorb repeats).
-
-One shuffle: rows are hash-partitioned by ``_bucket``, which also satisfies
-the per-key window (its keys include ``_bucket``), and each task then writes
-whole buckets, one file per bucket.
+"""Keyed upsert into a Parquet table kept as versions.
+
+Every merge adds one folder, ``<number>-full`` or ``<number>-changes``, below
+the table's path and never touches an earlier one. A version counts once Spark has marked
+it finished, so a merge that is stopped at any point leaves the table as it
+was, and running it again gives the same result as one run.
+
+Most versions hold only the changes of their batch, so a small batch costs its
+own size. The table is the newest full version with the changes since, merged
+when it is read. Once those changes outgrow the full version, or are many, the
+next merge writes a new full version. Versions older than the newest full one
+are no longer read and may be removed while no job reads them.
+
+Rows of one key are merged either by picking the first in an ordering or by a
+``combine`` function; both may use the column ``version`` (larger is newer).
+Applying the same batch twice gives the same table as long as the rule absorbs
+repeats, as first values, newest values and unions do.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
-EXISTING = "_existing"
+VERSION = "version"
+#: Versions with changes that a read merges at most.
+MOST_CHANGES = 50
 
+Rule = Callable[[DataFrame], DataFrame]
 
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
+def first_by(keys: Sequence[str], *order: Column) -> Rule:
+    """A rule that keeps the first row of each key; null keys are equal."""
+    def pick(rows: DataFrame) -> DataFrame:
+        place = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumn("_rank", F.row_number().over(place)).where(F.col("_rank") == 1).drop("_rank")
+    return pick
 
-def _table_exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
 
+def _versions(spark: SparkSession, target: str) -> tuple[int, list[tuple[int, bool, str, int]]]:
+    """The number for the next version, and number, fullness, path and bytes
+    of the finished versions that make up the table, oldest first."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(target)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    last, found = 0, []
+    for status in fs.listStatus(folder) if fs.exists(folder) else []:
+        path = status.getPath()
+        number, kind = path.getName().split("-")
+        last = max(last, int(number))
+        if fs.exists(hadoop.Path(path, "_SUCCESS")):
+            found.append((int(number), kind == "full", path.toString(), fs.getContentSummary(path).getLength()))
+    found.sort()
+    start = max((i for i, version in enumerate(found) if version[1]), default=0)
+    return last + 1, found[start:]
 
-def winners(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key (first by ``order``), partitioned by ``_bucket``."""
-    w = Window.partitionBy(BUCKET, *keys).orderBy(*order)
-    return (rows.repartition(BUCKET)
-            .withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1).drop("_rank"))
 
+def _rows(spark: SparkSession, versions: list[tuple[int, bool, str, int]]) -> DataFrame:
+    parts = [spark.read.parquet(path).withColumn(VERSION, F.lit(number)) for number, _, path, _ in versions]
+    return reduce(DataFrame.unionByName, parts)
 
-def upsert(target: str, updates: DataFrame, keys: Sequence[str], order: Sequence[Column] = (),
-           buckets: int = 64, combine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+
+def read_merged(spark: SparkSession, target: str, rule: Rule) -> DataFrame:
+    """The table at ``target``, one row per key."""
+    _, versions = _versions(spark, target)
+    rows = _rows(spark, versions)
+    return (rule(rows) if len(versions) > 1 else rows).drop(VERSION)
+
+
+def upsert(target: str, updates: DataFrame, rule: Rule) -> DataFrame:
     """Merge ``updates`` into the table at ``target`` and return the table.
 
-    ``updates`` and the table share a schema (without ``_bucket``). Rows with
-    a null key are kept as their own keys (null equals null here).
+    ``updates`` has the table's columns. One job at a time may write a table.
     """
     spark = updates.sparkSession
-    columns = updates.columns
-    incoming = updates.select(*columns, F.lit(0).alias(EXISTING), bucket_of(keys, buckets).alias(BUCKET))
-    if _table_exists(spark, target):
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        old = (spark.read.parquet(target).where(F.col(BUCKET).isin(touched))
-               .select(*columns, F.lit(1).alias(EXISTING), BUCKET))
-        rows = old.unionByName(incoming)
-    else:
-        rows = incoming
-    if combine is None:
-        merged = winners(rows, keys, order).drop(EXISTING)
-    else:
-        merged = combine(rows.repartition(BUCKET)).select(*columns, BUCKET)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(target))
-    return spark.read.parquet(target)
+    number, versions = _versions(spark, target)
+    rows = updates.withColumn(VERSION, F.lit(number))
+    changed = sum(size for _, full, _, size in versions if not full)
+    full = not versions or len(versions) > MOST_CHANGES or changed > versions[0][3]
+    if full and versions:
+        rows = _rows(spark, versions).unionByName(rows)
+    rule(rows).select(*updates.columns).write.parquet(f"{target}/{number:08d}-{'full' if full else 'changes'}")
+    return read_merged(spark, target, rule)

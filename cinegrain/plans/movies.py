@@ -35,7 +35,7 @@ from cinegrain.functions.flags import loose_flag, strict_flag
 from cinegrain.functions.literals import decode_literal, recover_members
 from cinegrain.functions.text import blank_to_null, repair_text, strip_space
 from cinegrain.operators.merge import first_value, set_union
-from cinegrain.operators.upsert import BUCKET, EXISTING, upsert
+from cinegrain.operators.upsert import VERSION, upsert
 from cinegrain.sources.feeds import MOVIE_HEADER, MOVIE_LINES, read_lines
 from cinegrain.sources.sinks import layer_root, write_parquet, write_parquet_and_json
 
@@ -230,14 +230,14 @@ def combine_movie_rows(rows: DataFrame, keys, order: str | Column) -> DataFrame:
     """One row per key: first non-null scalars by ``order``, sorted distinct
     unions of the list fields, titles not yet required.
 
-    Scalars and lists are two aggregates on the same keys that share one
-    hash partitioning, so joining them adds no shuffle, and long text
-    columns are not repeated once per list element.
+    One aggregate reads the rows once, and fields that a query doesn't use
+    are pruned from it before they are decoded.
     """
-    keys = list(keys)
-    scalars = rows.groupBy(*keys).agg(*[first_value(c, order).alias(c) for c in SCALAR_FIELDS])
-    lists = set_union(rows, keys, LIST_FIELDS)
-    return scalars.join(lists, keys)
+    def union(name: str) -> Column:
+        return F.array_sort(F.array_compact(F.array_distinct(F.flatten(F.collect_set(name)))))
+
+    return rows.groupBy(*keys).agg(*[first_value(c, order).alias(c) for c in SCALAR_FIELDS],
+                                   *[union(c).alias(c) for c in LIST_FIELDS])
 
 
 def merge_movie_fields(fields: DataFrame) -> DataFrame:
@@ -247,7 +247,7 @@ def merge_movie_fields(fields: DataFrame) -> DataFrame:
     return merged.where(F.col("title").isNotNull()).select(*MERGED_COLUMNS)
 
 
-def merge_movie_batch(fields: DataFrame, target: str, buckets: int = 64) -> DataFrame:
+def merge_movie_batch(fields: DataFrame, target: str) -> DataFrame:
     """Merge decoded fields of a later batch of movie lines into the merge
     table at ``target`` and return the silver movies view of it.
 
@@ -256,12 +256,10 @@ def merge_movie_batch(fields: DataFrame, target: str, buckets: int = 64) -> Data
     stored non-null scalar never changes (it is the first in line order);
     the batch only fills stored nulls and adds list elements. The result
     equals merging all lines at once, and merging a batch twice changes
-    nothing. Only the hash buckets holding the batch's ids are rewritten.
+    nothing.
     """
     batch = combine_movie_rows(fields, ["id"], "line_no").select(*MERGED_COLUMNS)
-    earlier_first = -F.col(EXISTING)
-    table = upsert(target, batch, ["id"], buckets=buckets,
-                   combine=lambda rows: combine_movie_rows(rows, [BUCKET, "id"], earlier_first))
+    table = upsert(target, batch, lambda rows: combine_movie_rows(rows, ["id"], VERSION))
     return table.where(F.col("title").isNotNull()).select(*MERGED_COLUMNS)
 
 

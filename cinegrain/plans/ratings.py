@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cinegrain.functions.ratings import epoch_to_timestamp, in_timestamp_range, is_valid_rating
 from cinegrain.operators.latest import latest_per_key
-from cinegrain.operators.upsert import EXISTING, upsert
+from cinegrain.operators.upsert import VERSION, first_by, read_merged, upsert
 from cinegrain.operators.pairs import pairs_in_groups
 from cinegrain.operators.ordered import previous_in_order, running_totals, sessionize
 from cinegrain.sources.feeds import read_links, read_ratings
@@ -39,11 +39,12 @@ RATING_KEYS = ["userId", "movieId"]
 RAW_COLUMNS = ["userId", "movieId", "rating", "timestamp", "src_pos"]
 
 
-def newest_first() -> list:
-    """Upsert order that puts the winning row of a (userId, movieId) first:
-    newest timestamp (null last); on equal timestamps the row already in the
-    table, then the earliest arrival."""
-    return [F.col("timestamp").desc_nulls_last(), F.col(EXISTING).desc(), F.col("src_pos").asc()]
+def latest_rating(rows: DataFrame) -> DataFrame:
+    """Merge rule of the latest-row table: the newest timestamp of each
+    (userId, movieId) wins (null last); on equal timestamps the row that was
+    merged first, then the earliest arrival."""
+    order = [F.col("timestamp").desc_nulls_last(), F.col(VERSION).asc(), F.col("src_pos").asc()]
+    return first_by(RATING_KEYS, *order)(rows)
 
 
 def keyed_ratings(ratings: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def build_silver_ratings(ratings: DataFrame) -> DataFrame:
     return valid_silver_rows(latest)
 
 
-def merge_ratings(batch: DataFrame, target: str, buckets: int = 64) -> DataFrame:
+def merge_ratings(batch: DataFrame, target: str) -> DataFrame:
     """Upsert raw rating rows into the latest-row table at ``target`` and
     return the silver view of the merged table.
 
@@ -82,7 +83,12 @@ def merge_ratings(batch: DataFrame, target: str, buckets: int = 64) -> DataFrame
     table unchanged.
     """
     rows = keyed_ratings(batch).select(*RAW_COLUMNS)
-    return valid_silver_rows(upsert(target, rows, RATING_KEYS, newest_first(), buckets))
+    return valid_silver_rows(upsert(target, rows, latest_rating))
+
+
+def read_merged_ratings(spark: SparkSession, target: str) -> DataFrame:
+    """The silver view of a table kept by ``merge_ratings``."""
+    return valid_silver_rows(read_merged(spark, target, latest_rating))
 
 
 def item_cosine_neighbours(spark: SparkSession, root: str, top: int = 5,
@@ -97,8 +103,11 @@ def item_cosine_neighbours(spark: SparkSession, root: str, top: int = 5,
     ratings are all 0 has no direction, so it has no similarities.
     """
     silver = silver_ratings_frame(spark, root).select("userId", "movieId", "rating")
-    norms = silver.groupBy("movieId").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"))
-    pairs = pairs_in_groups(silver, "userId", "movieId", carry=["rating"], block_size=block_size)
+    norms = silver.groupBy("movieId").agg(
+        F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"), F.count(F.lit(1)).alias("raters"))
+    # A movie with fewer raters can't share enough of them with any other.
+    norms = norms.where((F.col("raters") >= min_common) & (F.col("norm") > 0))
+    pairs = pairs_in_groups(silver.join(norms, "movieId", "left_semi"), "userId", "movieId", carry=["rating"], block_size=block_size)
     dots = (pairs.groupBy("a", "b")
             .agg(F.sum(F.col("rating_a") * F.col("rating_b")).alias("dot"),
                  F.count(F.lit(1)).alias("common_users"))
@@ -106,7 +115,6 @@ def item_cosine_neighbours(spark: SparkSession, root: str, top: int = 5,
     na = norms.select(F.col("movieId").alias("a"), F.col("norm").alias("na"))
     nb = norms.select(F.col("movieId").alias("b"), F.col("norm").alias("nb"))
     scored = (dots.join(na, "a").join(nb, "b")
-              .where((F.col("na") > 0) & (F.col("nb") > 0))
               .select("a", "b", (F.col("dot") / (F.col("na") * F.col("nb"))).alias("similarity"),
                       "common_users"))
     both = scored.select(F.col("a").alias("movieId"), F.col("b").alias("neighbour"), "similarity",
@@ -132,6 +140,19 @@ def silver_ratings(spark: SparkSession, root: str, out: str | None = None) -> Da
     return written
 
 
+def rating_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid version of a user's rating of a movie with the period it
+    was in force: from its timestamp up to that of the next version (null for
+    the last). An invalid version isn't returned but ends the one before it;
+    of rows with equal timestamps the earliest arrival counts."""
+    dated = keyed_ratings(read_ratings(spark, root)).where(F.col("timestamp").isNotNull())
+    versions = dated.groupBy(*RATING_KEYS, "timestamp").agg(F.min_by("rating", "src_pos").alias("rating"))
+    following = F.lead("timestamp").over(Window.partitionBy(*RATING_KEYS).orderBy("timestamp"))
+    return (versions.withColumn("valid_to", following)
+            .where(is_valid_rating(F.col("rating")) & in_timestamp_range(F.col("timestamp")))
+            .select(*RATING_KEYS, "rating", F.col("timestamp").alias("valid_from"), "valid_to"))
+
+
 # --------------------------------------------------------------------------
 # Summaries over silver ratings
 # --------------------------------------------------------------------------
@@ -323,6 +344,22 @@ WITH arrived AS (
 
 SILVER_RATINGS_SQL = SILVER_RATINGS_CTE + "SELECT * FROM silver"
 
+RATING_HISTORY_SQL = """
+WITH arrived AS (
+    SELECT *, row_number() OVER () AS pos FROM ratings
+), versions AS (
+    SELECT userId, movieId, "timestamp", arg_min(struct_pack(r := rating), pos).r AS rating
+    FROM arrived WHERE userId IS NOT NULL AND movieId IS NOT NULL AND "timestamp" IS NOT NULL
+    GROUP BY userId, movieId, "timestamp"
+), periods AS (
+    SELECT userId, movieId, rating, "timestamp" AS valid_from,
+           lead("timestamp") OVER (PARTITION BY userId, movieId ORDER BY "timestamp") AS valid_to
+    FROM versions
+)
+SELECT * FROM periods
+WHERE NOT isnan(rating) AND rating BETWEEN 0 AND 5 AND rating * 2 = floor(rating * 2)
+  AND valid_from BETWEEN -62135596800 AND 253402300799"""
+
 RATING_SUMMARY_SQL = SILVER_RATINGS_CTE + """
 SELECT movieId, avg(rating) AS avg_rating, count(rating) AS rating_count
 FROM silver GROUP BY movieId"""

@@ -6,9 +6,9 @@ checkpoint folder under the shared checkpoint directory, so a stopped job
 resumes from the last committed micro-batch, and every sink is idempotent
 for a replayed batch:
 
-* ``rating_stream_latest``  - silver ratings maintained by upserting each
-  micro-batch into a hash-bucketed latest-row table (only touched buckets are
-  rewritten; replaying a batch changes nothing);
+* ``rating_stream_latest``  - silver ratings maintained by merging each
+  micro-batch into a latest-row table (a stop never loses rows; replaying a
+  batch changes nothing);
 * ``rating_stream_daily_counts`` - per movie and UTC day counts as a
   stateful aggregate in update mode, upserted into a result table;
 * ``rating_stream_watermarked_counts`` - hourly counts per movie with a
@@ -34,8 +34,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cinegrain.functions.ratings import epoch_to_timestamp, in_timestamp_range
-from cinegrain.operators.upsert import EXISTING, upsert
-from cinegrain.plans.ratings import RATING_KEYS, merge_ratings, valid_silver_rows
+from cinegrain.operators.upsert import VERSION, first_by, read_merged, upsert
+from cinegrain.plans.ratings import RATING_KEYS, merge_ratings, read_merged_ratings
 from cinegrain.sources.feeds import RATINGS, feed_path, source_position
 from cinegrain.session import shared_dir
 
@@ -102,14 +102,12 @@ def _run_available(query: StreamingQuery) -> None:
 # --------------------------------------------------------------------------
 
 def start_rating_stream_latest(spark: SparkSession, source: str, folder: str,
-                               available_now: bool = True, buckets: int = 64,
+                               available_now: bool = True,
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
     table = os.path.join(folder, "latest")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        merge_ratings(batch, table, buckets)
-        batch.unpersist()
+        merge_ratings(batch, table)
 
     writer = (read_rating_stream(spark, source, max_files_per_trigger).writeStream
               .queryName("rating_stream_latest")
@@ -126,7 +124,7 @@ def rating_stream_latest(spark: SparkSession, root: str, folder: str | None = No
     folder = folder or stream_folder(spark, source, "latest")
     _run_available(start_rating_stream_latest(
         spark, source, folder, max_files_per_trigger=max_files_per_trigger))
-    return valid_silver_rows(spark.read.parquet(os.path.join(folder, "latest")))
+    return read_merged_ratings(spark, os.path.join(folder, "latest"))
 
 
 # --------------------------------------------------------------------------
@@ -139,8 +137,14 @@ def _dated(stream: DataFrame) -> DataFrame:
         & F.coalesce(in_timestamp_range(F.col("timestamp")), F.lit(False)))
 
 
+def newest_count(rows: DataFrame) -> DataFrame:
+    """Merge rule of the daily counts: update mode emits the full new count of
+    every changed key, so the newest one replaces the others."""
+    return first_by(["movieId", "day"], F.col(VERSION).desc())(rows)
+
+
 def start_rating_stream_daily_counts(spark: SparkSession, source: str, folder: str,
-                                     available_now: bool = True, buckets: int = 64,
+                                     available_now: bool = True,
                                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     _use_rocksdb_state(spark)
     table = os.path.join(folder, "counts")
@@ -149,9 +153,7 @@ def start_rating_stream_daily_counts(spark: SparkSession, source: str, folder: s
               .groupBy("movieId", "day").agg(F.count(F.lit(1)).alias("ratings")))
 
     def replace_counts(batch: DataFrame, batch_id: int) -> None:
-        # Update mode emits the full new count of every changed key, so the
-        # emitted row replaces the stored one.
-        upsert(table, batch, ["movieId", "day"], [F.col(EXISTING).asc()], buckets)
+        upsert(table, batch, newest_count)
 
     writer = (counts.writeStream.queryName("rating_stream_daily_counts")
               .outputMode("update").foreachBatch(replace_counts)
@@ -167,7 +169,7 @@ def rating_stream_daily_counts(spark: SparkSession, root: str, folder: str | Non
     folder = folder or stream_folder(spark, source, "daily_counts")
     _run_available(start_rating_stream_daily_counts(
         spark, source, folder, max_files_per_trigger=max_files_per_trigger))
-    return spark.read.parquet(os.path.join(folder, "counts")).select("movieId", "day", "ratings")
+    return read_merged(spark, os.path.join(folder, "counts"), newest_count).select("movieId", "day", "ratings")
 
 
 # --------------------------------------------------------------------------
@@ -176,11 +178,14 @@ def rating_stream_daily_counts(spark: SparkSession, root: str, folder: str | Non
 
 def start_rating_stream_watermarked_counts(spark: SparkSession, source: str, folder: str,
                                            delay: str = "2 hours", window: str = "1 hour",
+                                           ahead: str = "1 day",
                                            available_now: bool = True,
                                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     _use_rocksdb_state(spark)
     events = (_dated(read_rating_stream(spark, source, max_files_per_trigger))
               .select("movieId", epoch_to_timestamp(F.col("timestamp")).alias("event_time")))
+    # A time far in the future would move the watermark past all later rows.
+    events = events.where(F.col("event_time") <= F.current_timestamp() + F.expr(f"interval {ahead}"))
     counts = (events.withWatermark("event_time", delay)
               .groupBy(F.window("event_time", window).alias("w"), "movieId")
               .agg(F.count(F.lit(1)).alias("ratings"))
@@ -199,7 +204,8 @@ def rating_stream_watermarked_counts(spark: SparkSession, root: str, folder: str
                                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly ratings per movie; a row later than ``delay`` behind the
     newest event seen is dropped, and a window is written once, after the
-    watermark passes its end (windows still open stay in the state)."""
+    watermark passes its end (windows still open stay in the state). Rows
+    dated more than a day after they are read are ignored."""
     source = feed_path(root, RATINGS)
     folder = folder or stream_folder(spark, source, "watermarked_counts")
     _run_available(start_rating_stream_watermarked_counts(

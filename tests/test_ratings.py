@@ -11,6 +11,7 @@ from tests.oracle import assert_same_rows
 
 CASES = [
     ("silver_ratings_frame", R.SILVER_RATINGS_SQL),
+    ("rating_history", R.RATING_HISTORY_SQL),
     ("rating_summary", R.RATING_SUMMARY_SQL),
     ("movie_rating_histogram", R.MOVIE_RATING_HISTOGRAM_SQL),
     ("rating_star_pivot", R.RATING_STAR_PIVOT_SQL),

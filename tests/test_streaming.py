@@ -98,6 +98,17 @@ def test_dedupe_forwards_each_event_once(spark, scratch_dir):
     assert result.where(F.isnan("rating")).count() == 1
 
 
+def test_far_future_row_does_not_close_windows(spark, scratch_dir):
+    root = _root(spark, scratch_dir)
+    feed = os.path.join(root, "ratings.parquet")
+    _add_part(spark, feed, [(1, 1, 3.0, 60), (2, 1, 3.0, 200_000_000_000)], 1)
+    _add_part(spark, feed, [(3, 1, 3.0, 120)], 2)
+    _add_part(spark, feed, [(4, 1, 3.0, 80_000)], 3)
+    result = S.rating_stream_watermarked_counts(spark, root, folder=os.path.join(scratch_dir, "hourly"),
+                                                max_files_per_trigger=1)
+    assert [(r.movieId, r.ratings) for r in result.collect()] == [(1, 2)]
+
+
 def test_watermark_emits_closed_windows_once(spark, scratch_dir):
     root = _root(spark, scratch_dir)
     feed = os.path.join(root, "ratings.parquet")
