@@ -12,13 +12,12 @@ costs the current step.
   graph by alternating large-star and small-star steps until only stars
   remain. The number of steps grows with the logarithm of the longest chain.
   Aggregates are partial (min), so a huge group costs no single task.
-* ``pagerank`` runs weighted power iteration until no rank moves by more
-  than the tolerance.
+* ``shared_group_pagerank`` runs power iteration until no rank moves by more
+  than the tolerance, at a cost linear in the memberships.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,46 +62,35 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return least.select("u", F.col("m").alias("v")).unionByName(others).distinct()
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, node: str = "node", damping: float = 0.85,
-             tolerance: float = 1e-10, max_steps: int = 1000) -> DataFrame:
-    """PageRank of every node.
+def shared_group_pagerank(memberships: DataFrame, node: str, group: str, damping: float = 0.85,
+                          tolerance: float = 1e-10, max_steps: int = 1000) -> DataFrame:
+    """PageRank of every node of a graph in which two nodes are linked with
+    the number of groups they share as weight. Ranks sum to 1.
 
-    ``nodes`` lists every node once (column ``node``); ``edges`` holds
-    directed weighted edges ``src``, ``dst``, ``weight`` (list both
-    directions for an undirected graph). A node spreads its rank to its
-    out-neighbours in proportion to weight; a node without out-edges spreads
-    it evenly over all nodes. Ranks sum to 1.
+    The links are never built. A node's weights sum to the number of other
+    members over all its groups; with ``x`` its rank divided by that sum, a
+    member receives from each group the sum of ``x`` over the other members.
+    A node without links spreads its rank evenly over all nodes. Rows with a
+    null node or group are ignored.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    nodes = nodes.select(F.col(node).alias("id")).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    n = nodes.count()
-    out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    share = (edges.join(out, "src")
-             .select("src", "dst", (F.col("weight") / F.col("_out")).alias("share"))
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    has_out = out.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    ranks = (nodes.join(has_out, "id", "left")
-             .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"),
-                     F.lit(1.0 / n).alias("rank")))
-    ranks = _cut(ranks)
-    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for step in range(1, max_steps + 1):
-        incoming = (share.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("_in")))
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = (ranks.join(incoming.withColumnRenamed("dst", "id"), "id", "left")
-               .select("id", "has_out",
-                       (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"),
-                       F.col("rank").alias("_old")))
-        new = _cut(new)
-        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
-                        F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()
-        ranks = new.drop("_old")
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] <= tolerance:
-            break
-    else:
-        raise RuntimeError(f"pagerank did not converge in {max_steps} steps")
-    share.unpersist()
-    return ranks.select(F.col("id").alias(node), "rank")
+    ensure_checkpoint_dir(memberships.sparkSession)
+    members = _cut(memberships.select(F.col(node).alias("node"), F.col(group).alias("group")).dropna().distinct())
+    others = members.groupBy("group").agg((F.count(F.lit(1)) - 1).alias("others"))
+    weights = members.join(others, "group").groupBy("node").agg(F.sum("others").alias("weight"))
+    n = weights.count()
+    ranks = _cut(weights.withColumn("rank", F.lit(1.0 / max(n, 1))))
+    unlinked = ranks.where("weight = 0").count() / max(n, 1)
+    for _ in range(max_steps):
+        share = F.when(F.col("weight") > 0, F.col("rank") / F.col("weight")).otherwise(0.0)
+        given = members.join(ranks.select("node", share.alias("x")), "node")
+        sums = given.groupBy("group").agg(F.sum("x").alias("total"))
+        received = given.join(sums, "group").groupBy("node").agg(F.sum(F.col("total") - F.col("x")).alias("received"))
+        base = (1.0 - damping + damping * unlinked) / max(n, 1)
+        new = _cut(ranks.join(received, "node").select(
+            "node", "weight", (F.lit(base) + damping * F.col("received")).alias("rank"),
+            F.abs(F.lit(base) + damping * F.col("received") - F.col("rank")).alias("change")))
+        change, unlinked = new.agg(F.max("change"), F.sum(F.when(F.col("weight") == 0, F.col("rank")))).first()
+        ranks, unlinked = new.drop("change"), unlinked or 0.0
+        if (change or 0.0) <= tolerance:
+            return ranks.select(F.col("node").alias(node), "rank")
+    raise RuntimeError(f"ranks did not converge in {max_steps} steps")

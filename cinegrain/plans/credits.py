@@ -143,6 +143,12 @@ def credit_crew_members(spark: SparkSession, root: str) -> DataFrame:
     return crew_members(accepted_credits(spark, root))
 
 
+def credits_by_department(spark: SparkSession, root: str) -> DataFrame:
+    """Crew credits per movie, department and job; nulls are values of their own."""
+    crew = credit_crew_members(spark, root)
+    return crew.groupBy("id", "department", "job").agg(F.count(F.lit(1)).alias("members"))
+
+
 def build_silver_credits(accepted: DataFrame) -> DataFrame:
     """One row per movie: merged cast sorted by billing order then credit id,
     merged crew sorted by credit id; a missing side is an empty array."""

@@ -1,5 +1,7 @@
 """Credit jobs over lines written for the test. People and ids are made up."""
 
+from collections import Counter
+
 import pytest
 
 from cinegrain.plans import credits as C
@@ -50,3 +52,9 @@ def test_silver_credits_and_filmography(spark, root):
     people = {r.person_id: (r.name, r.cast_movies, r.crew_movies, r.credits)
               for r in C.person_filmography(spark, root).collect()}
     assert people == {7: ("Al", [1], [], 1), 8: ("O'Neil", [1], [], 1), 9: ("Cy", [], [1], 1)}
+
+
+def test_departments_sum_to_crew_members(spark, odd_dir):
+    crew = Counter((r.id, r.department, r.job) for r in C.credit_crew_members(spark, odd_dir).collect())
+    found = C.credits_by_department(spark, odd_dir).collect()
+    assert {(r.id, r.department, r.job): r.members for r in found} == crew and len(found) == len(crew)
