@@ -67,7 +67,7 @@ def credit_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_lines(spark, root, CREDIT_LINES, CREDIT_HEADER)
 
 
-def accepted_credits(spark: SparkSession, root: str) -> DataFrame:
+def keep_accepted(parsed: DataFrame) -> DataFrame:
     """Members of accepted lines; rejected lines keep null member lists.
 
     Member lists are only ever exploded, so rejected lines (and lines with
@@ -75,13 +75,16 @@ def accepted_credits(spark: SparkSession, root: str) -> DataFrame:
     pushed below the parsing projection by the optimizer and parse every
     line twice.
     """
-    parsed = parse_credit_lines(credit_lines(spark, root))
     return parsed.select(
         "line_no", "id",
         F.when(F.col("accepted"), F.col("cast")).alias("cast"),
         F.when(F.col("accepted"), F.col("crew")).alias("crew"))
 
 
+def accepted_credits(spark: SparkSession, root: str) -> DataFrame:
+    return keep_accepted(parse_credit_lines(credit_lines(spark, root)))
+
+
 def build_credits_report(parsed: DataFrame) -> DataFrame:
     """One row of parse counts; ``total_repeated_ids`` counts every accepted
     line whose id repeats (null when none does)."""

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinegrain.functions.ratings import epoch_to_timestamp, in_timestamp_range, is_valid_rating
@@ -51,13 +51,15 @@ def keyed_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull())
 
 
+def is_valid_row() -> Column:
+    return (is_valid_rating(F.col("rating"))
+            & F.coalesce(in_timestamp_range(F.col("timestamp")), F.lit(False)))
+
+
 def valid_silver_rows(latest: DataFrame) -> DataFrame:
     """Silver rows from the latest raw row per key: invalid latest rows are
     dropped (they hide older valid rows) and ``rating_time`` is added."""
-    valid = latest.where(
-        is_valid_rating(F.col("rating"))
-        & F.coalesce(in_timestamp_range(F.col("timestamp")), F.lit(False)))
-    return valid.select(
+    return latest.where(is_valid_row()).select(
         "userId", "movieId", "rating", "timestamp",
         epoch_to_timestamp(F.col("timestamp")).alias("rating_time"))
 
