@@ -4,7 +4,7 @@ A text is brought to a canonical form: lower case, copyright lines and
 punctuation removed, and spellings that licences use alike made equal. Its
 digest is then joined to those of known licences. A document that is a
 licence from end to end is found that way, and so is each of its lines that
-is a whole licence notice.
+is a whole licence notice. More licences can be added as a folder of files.
 
 Null and empty texts match nothing, nor do known texts that are empty in
 canonical form. Repeated rows and ids each get the result of their own text.
@@ -36,13 +36,47 @@ SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO
 ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
 PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH
 THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+_0BSD_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+hereby granted."""
+_BSD_SOURCE_AND_BINARY = """Redistribution and use in source and binary forms, with or without modification, are
+permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution."""
+_BSD_NO_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission."""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS
+OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_APACHE_NOTICE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+language governing permissions and limitations under the License."""
+_TEXTS = [
+    ("MIT", "MIT License", [_MIT_GRANT]),
+    ("ISC", "ISC License", [_ISC_GRANT, _ISC_DISCLAIMER]),
+    ("0BSD", "BSD Zero Clause License", [_0BSD_GRANT, _ISC_DISCLAIMER]),
+    ("BSD-2-Clause", "BSD 2-Clause License", [_BSD_SOURCE_AND_BINARY, _BSD_DISCLAIMER]),
+    ("BSD-3-Clause", "BSD 3-Clause License", [_BSD_SOURCE_AND_BINARY, _BSD_NO_ENDORSEMENT, _BSD_DISCLAIMER]),
+    ("Apache-2.0", "", [_APACHE_NOTICE]),
+]
 
-#: Licence texts and the notices by which documents usually name a licence.
+#: Licence texts, with and without their title, and the notices by which
+#: documents usually name a licence.
 KNOWN = [
-    ("MIT", "MIT License\n\n" + _MIT_GRANT),
-    ("MIT", _MIT_GRANT),
-    ("ISC", "ISC License\n\n" + _ISC_GRANT + "\n\n" + _ISC_DISCLAIMER),
-    ("ISC", _ISC_GRANT + "\n\n" + _ISC_DISCLAIMER),
+    *((name, "\n\n".join(parts)) for name, _, parts in _TEXTS),
+    *((name, "\n\n".join([title, *parts])) for name, title, parts in _TEXTS if title),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -56,16 +90,17 @@ KNOWN = [
 ]
 
 _COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n]*(copyright\s*(\(c\)|©|\d{4}|by\b|:|<|\[)|\(c\)|©|all rights reserved).*$")
-#: Spellings on the left count as those on the right.
-ALIKE = [(r"licence", "license"), (r"sub-license", "sublicense"), (r"copyright owner", "copyright holder"),
-         (r"non-infringement", "noninfringement"), (r"non-commercial", "noncommercial"), (r"&", " and ")]
+#: Spellings on the left count as those on the right, once punctuation is gone.
+ALIKE = [("licence", "license"), ("sub license", "sublicense"), ("copyright owner", "copyright holder"),
+         ("non infringement", "noninfringement"), ("non commercial", "noncommercial")]
 
 
 def canonical(text: Column) -> Column:
-    text = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, " ")
+    text = F.replace(F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, " "), F.lit("&"), F.lit(" and "))
+    text = F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")
     for spelling, usual in ALIKE:
         text = F.replace(text, F.lit(spelling), F.lit(usual))
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    return F.trim(text)
 
 
 def digest(text: Column) -> Column:
@@ -78,6 +113,12 @@ def known_licences(spark: SparkSession, texts: list[tuple[str, str]] = KNOWN) ->
     return spark.range(1).select(F.inline(rows))
 
 
+def licences_in_files(spark: SparkSession, path: str) -> DataFrame:
+    """Such a table from a folder of text files, each named for its licence."""
+    name = F.regexp_replace("_metadata.file_name", r"\.(txt|md)$", "")
+    return spark.read.text(path, wholetext=True).select(name.alias("licence"), F.col("value").alias("text"))
+
+
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``licence`` if
     the whole text is one, and the ``notices`` found as lines, in order of name."""

@@ -17,6 +17,17 @@ def test_whole_texts_and_notices(spark):
         (None, "CC-BY-NC-4.0", ["CC-BY-NC-4.0"]), (5, None, []), (6, None, []), (7, None, [])]))
 
 
+def test_licences_from_files(spark, scratch_dir):
+    with open(f"{scratch_dir}/House-1.0.txt", "w") as file:
+        file.write("House licence\n\nCopyright (c) 2001 Us\n\nUse it at home.\n")  # made up for this test
+    known = licences.known_licences(spark).unionByName(licences.licences_in_files(spark, scratch_dir))
+    bsd = "\n".join(t for n, t in licences.KNOWN if n == "BSD-3-Clause" and not t.startswith("BSD"))
+    docs = spark.createDataFrame([(1, "HOUSE LICENSE: use it, at home"), (2, "Copyright 1999, A. Person.\n" + bsd.replace("HOLDER ", "\nOWNER "))],
+                                 "doc_id long, text string")
+    assert {(r.doc_id, r.licence) for r in licences.find_licences(docs, known).collect()} == {
+        (1, "House-1.0"), (2, "BSD-3-Clause")}
+
+
 def test_query(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     found = licences.document_licences(spark, odd_dir)
