@@ -6,11 +6,14 @@ documents. Sentences covered by a run that has occurred before (in a document
 with a smaller id, or earlier in the same one) are removed; the first
 occurrence stays.
 
-A sentence ends at a line's end or after a word that ends in ``. ! ? , ; :``,
-and a longer one is cut every 16 words. A run starts at each sentence and
+A sentence ends at a line's end or after a word that ends in ``. ! ? , ; :``
+or their full-width forms. One of over 16 words is cut into pieces of up to 8,
+at places that depend only on the words around them, so every copy of a
+passage is cut alike wherever it begins. A run starts at each sentence and
 takes in at least three sentences and twelve words, so stock phrases are no
-repeats, while any repeated passage of 50 words that starts with a sentence
-holds whole runs. Case and the kind of white space make no difference.
+repeats, while any repeated passage of 70 words holds whole runs. Case and the
+kind of white space make no difference. In scripts written without spaces,
+such as Chinese, Japanese and Thai, each letter counts as a word.
 
 Null and empty texts have no sentences and stay as they are. A text that is
 removed whole becomes empty. Repeated rows (same id and text) are one
@@ -20,6 +23,7 @@ document. Texts that share an id, or have none, are told apart by their hash.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -33,24 +37,90 @@ from cinegrain.llm.tables import cut, small, table
 RUN_SENTENCES = 3
 RUN_WORDS = 12
 LONGEST_SENTENCE = 16
+LONGEST_PIECE = 8
 
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?,;:"))
+_WIDE_ENDS = np.isin(np.arange(1 << 16), [ord(c) for c in "。．！？，、；：｡､"])
+#: Thai to Tibetan, Burmese, Khmer, Tai scripts, kana and ideographs, half-width kana.
+_UNSPACED = [(0x0E00, 0x1000), (0x1000, 0x10A0), (0x1780, 0x1800), (0x1950, 0x1A00), (0x1A20, 0x1AB0),
+             (0x2E80, 0x3130), (0x31F0, 0x3200), (0x3400, 0x4DC0), (0x4E00, 0xA000), (0xA9E0, 0xAA00),
+             (0xAA60, 0xAAE0), (0xF900, 0xFB00), (0xFF61, 0xFFA0)]
+_LETTER, _MARK = 1, 2
+#: Letters of these scripts, and the marks that belong to the letter before.
+_KINDS = np.zeros(1 << 16, dtype=np.uint8)
+for _first, _end in _UNSPACED:
+    _KINDS[_first:_end] = [_MARK if category(chr(c))[0] in "MPZ" else _LETTER for c in range(_first, _end)]
+_KINDS[_WIDE_ENDS] = _MARK
 _RUNS = "row_id long, first int, last int, run long"
 
 
+def _unspaced(data: np.ndarray) -> tuple[np.ndarray | None, np.ndarray | None]:
+    """The bytes at which a letter of a script without spaces, or other text
+    after one, starts, and those at which a full-width sentence end ends."""
+    leads = np.flatnonzero(data >= 0xE0)
+    leads = leads[leads < len(data) - 2]
+    if not len(leads):
+        return None, None
+    first, second, third = (data[leads + k].astype(np.int64) for k in range(3))
+    long = first >= 0xF0
+    points = np.where(long, 0, (first & 0xF) << 12 | (second & 0x3F) << 6 | third & 0x3F)
+    kinds = np.where(long & (first == 0xF0) & (second >= 0xA0), _LETTER, _KINDS[points])
+    if not kinds.any():
+        return None, None
+    opens, closes = np.zeros(len(data) + 4, dtype=bool), np.zeros(len(data) + 4, dtype=bool)
+    opens[(leads + 3 + long)[kinds > 0]] = True
+    opens[leads[kinds == _MARK]] = False
+    opens[leads[kinds == _LETTER]] = True
+    closes[leads[_WIDE_ENDS[points]] + 3] = True
+    return opens, closes
+
+
+def _places(hashes: np.ndarray) -> np.ndarray:
+    """Marks words at which a long sentence is cut: those whose hash, taken
+    with the word before, is the least of any ``LONGEST_PIECE`` in a row.
+    Where one word is repeated, only the first pair counts."""
+    keys = hashes.copy()
+    keys[1:] += hashes[:-1] * np.uint64(0x9E3779B97F4A7C15)
+    keys ^= keys >> np.uint64(32)
+    keys *= np.uint64(0xD6E8FEB86659FD93)
+    none = np.uint64(2**64 - 1)
+    keys[1:][keys[1:] == keys[:-1]] = none
+    padded = np.full(len(keys) + 2 * (LONGEST_PIECE - 1), none)
+    padded[LONGEST_PIECE - 1:1 - LONGEST_PIECE] = keys
+    return (_sliding(np.maximum, _sliding(np.minimum, padded)) == keys) & (keys < none)
+
+
+def _sliding(pick: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """The least or greatest of any ``LONGEST_PIECE`` values in a row."""
+    width = 1
+    while width < LONGEST_PIECE:
+        step = min(width, LONGEST_PIECE - width)
+        values, width = pick(values[:-step], values[step:]), width + step
+    return values
+
+
 def sentences(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text's word hashes, the first word of each sentence, and the first
     byte of each word."""
-    hashes, starts, ends = words(text)
+    data = np.frombuffer(text, dtype=np.uint8)
+    letters, wide_ends = _unspaced(data)
+    hashes, starts, ends = words(text, letters)
     if not len(hashes):
         return hashes, starts, starts
-    data = np.frombuffer(text, dtype=np.uint8)
     lines = np.cumsum(data == ord("\n"))[starts]
     opens = np.ones(len(hashes), dtype=bool)
     opens[1:] = _ENDS_SENTENCE[data[ends[:-1] - 1]] | (lines[1:] != lines[:-1])
-    position = np.arange(len(hashes))
-    since = position - np.maximum.accumulate(np.where(opens, position, 0))
-    return hashes, np.flatnonzero(since % LONGEST_SENTENCE == 0), starts
+    if wide_ends is not None:
+        opens[1:] |= wide_ends[ends[:-1]]
+    first = np.flatnonzero(opens)
+    lengths = np.diff(first, append=len(hashes))
+    if lengths.max() > LONGEST_SENTENCE:
+        long = np.repeat(lengths > LONGEST_SENTENCE, lengths)
+        opens |= long & _places(hashes)
+        position = np.arange(len(hashes))
+        since = position - np.maximum.accumulate(np.where(opens, position, 0))
+        first = np.flatnonzero(opens | long & (since % LONGEST_PIECE == 0))
+    return hashes, first, starts
 
 
 def runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

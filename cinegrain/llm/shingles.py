@@ -48,14 +48,18 @@ def _slices(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         start = end
 
 
-def words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word of the text: its 64-bit hash, first byte and end."""
+def words(text: bytes, opens: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of the text: its 64-bit hash, first byte and end. A word
+    also starts at each byte marked in ``opens``."""
     found = [(np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64))]
     for offset, data in _slices(np.frombuffer(text, dtype=np.uint8)):
         outside = np.ones(len(data) + 2, dtype=bool)
         outside[1:-1] = _IS_SPACE[data]
         edges = np.flatnonzero(outside[1:] != outside[:-1])
         starts, ends = edges[::2], edges[1::2]
+        if opens is not None:
+            inner = 1 + np.flatnonzero(opens[offset + 1:offset + len(data)] & ~outside[1:-2] & ~outside[2:-1])
+            starts, ends = np.sort(np.append(starts, inner)), np.sort(np.append(ends, inner))
         hashes = _mixed(run_hashes(_VALUES[data], starts, ends))
         found.append((hashes, starts + offset, ends + offset))
     return tuple(np.concatenate(part) for part in zip(*found))

@@ -9,12 +9,20 @@ from cinegrain.llm import sentence_dedup
 def plain_sentences(text):
     """Sentences as lists of words with the text that follows each."""
     found, open_ = [], False
-    for m in re.finditer(r"([^\x20\x09-\x0D]+)([\x20\x09-\x0D]*)", text or ""):
-        if not open_ or len(found[-1][0]) == 16:
-            found.append(([], ""))
-        found[-1] = (found[-1][0] + [m[1].lower()], found[-1][1] + m[0])
+    matches = list(re.finditer(r"([^\x20\x09-\x0D]+)([\x20\x09-\x0D]*)", text or ""))
+    for i, m in enumerate(matches):
+        if not open_:
+            found.append([])
+        found[-1].append(i)
         open_ = m[1][-1] not in ".!?,;:" and "\n" not in m[2]
-    return found
+    places = sentence_dedup._places(sentence_dedup.words(text.encode())[0]) if matches else []
+    pieces = []
+    for sentence in found:
+        for i in sentence:
+            if i == sentence[0] or len(sentence) > 16 and (places[i] or len(pieces[-1]) == 8):
+                pieces.append([])
+            pieces[-1].append(i)
+    return [([matches[i][1].lower() for i in p], "".join(matches[i][0] for i in p)) for p in pieces]
 
 
 def expected(rows):
@@ -45,6 +53,7 @@ def test_equals_plain_version(spark):
                        for _ in range(n))
     passages = [prose(60) for _ in range(5)]
     texts = [None, "", "  \n", "a", prose(3000), "x y, " * 50, *passages[:2]]
+    texts += [re.sub(r"[.,\n]", "", t) for t in texts[5:] + passages] + ["w " * 300]
     texts += [f"{prose(rng.randint(0, 60))}\n{rng.choice(passages)}\n{prose(rng.randint(0, 60))}" for _ in range(60)]
     rng.shuffle(texts)
     rows = list(enumerate(texts))
@@ -55,6 +64,29 @@ def test_equals_plain_version(spark):
     assert out.columns == docs.columns and {r.doc_id: r.text for r in out.collect()} == expected(rows)
 
 
+def test_passages_without_punctuation_are_found_wherever_they_begin(spark):
+    rng = random.Random(3)
+    def speech(n):
+        return " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    def ideographs(n):
+        return "".join(chr(rng.randrange(0x4E00, 0x9F00)) for _ in range(n))
+    spoken, written = speech(200), ideographs(200)
+    texts = [f"{speech(n)} {spoken} {speech(9)}" for n in range(1, 17)]
+    texts += [f"{ideographs(n)}{written}{ideographs(9)}" for n in range(1, 17)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in sentence_dedup.remove_repeated_passages(docs).collect()}
+    assert found[0] == texts[0] and found[16] == texts[16]
+    for i in range(1, 16):
+        assert spoken[200:-200] not in found[i] and len(found[i].split()) < i + 60
+        assert written[40:-40] not in found[16 + i] and len(found[16 + i]) < i + 60
+
+
+def test_full_width_marks_end_sentences():
+    text = "你好。Hello世界，สวัสดี ok".encode()
+    _, first, starts = sentence_dedup.sentences(text)
+    assert [text[starts[i]:].decode()[:2] for i in first] == ["你好", "He", "สว"]
+
+
 def test_repeated_rows_shared_and_missing_ids(spark):
     passage = "one two three four five. six seven eight, nine ten eleven twelve. thirteen fourteen."
     rows = [(1, passage), (1, passage), (None, passage), (1, "another text of the same id"), (2, passage + " End.")]
