@@ -4,7 +4,8 @@ A text is brought to a canonical form: lower case, copyright lines and
 punctuation removed, and spellings that licences use alike made equal. Its
 digest is then joined to those of known licences. A document that is a
 licence from end to end is found that way, and so is each of its lines that
-is a whole licence notice. More licences can be added as a folder of files.
+is a whole licence notice. Longer licences are in ``licence_texts``, and more
+can be added as a folder of files.
 
 Null and empty texts match nothing, nor do known texts that are empty in
 canonical form. Repeated rows and ids each get the result of their own text.
@@ -12,6 +13,9 @@ canonical form. Repeated rows and ids each get the result of their own text.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,6 +93,19 @@ KNOWN = [
     ("CC0-1.0", "Released under CC0 1.0."),
 ]
 
+#: Other titles under which the texts above are common.
+TITLES = {
+    "MIT": ["The MIT License (MIT)", "The MIT License", "MIT License (MIT)", "MIT"],
+    "ISC": ["The ISC License", "ISC License (ISC)", "The ISC License (ISC)", "ISC"],
+    "0BSD": ["Zero-Clause BSD", "Zero-Clause BSD License", "BSD Zero Clause License (0BSD)", "0BSD"],
+    "BSD-2-Clause": ["The BSD 2-Clause License", "The 2-Clause BSD License", "2-Clause BSD License",
+                     "Simplified BSD License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["The BSD 3-Clause License", "The 3-Clause BSD License", "3-Clause BSD License", "New BSD License",
+                     "Modified BSD License", 'BSD 3-Clause "New" or "Revised" License'],
+}
+#: What follows this line in a licence is advice on its use, which copies often leave out.
+_LAST_LINE = "END OF TERMS AND CONDITIONS"
+
 _COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n]*(copyright\s*(\(c\)|©|\d{4}|by\b|:|<|\[)|\(c\)|©|all rights reserved).*$")
 #: Spellings on the left count as those on the right, once punctuation is gone.
 ALIKE = [("licence", "license"), ("sub license", "sublicense"), ("copyright owner", "copyright holder"),
@@ -113,6 +130,18 @@ def known_licences(spark: SparkSession, texts: list[tuple[str, str]] = KNOWN) ->
     return spark.range(1).select(F.inline(rows))
 
 
+def all_licences(spark: SparkSession) -> DataFrame:
+    """``KNOWN``, the same texts under their other titles, and the files of
+    ``licence_texts``. These are read here, as executors may not see them."""
+    rows = KNOWN + [(name, "\n\n".join([title, *parts])) for name, _, parts in _TEXTS for title in TITLES.get(name, [])]
+    for file in files("cinegrain.llm").joinpath("licence_texts").iterdir():
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        terms, last, _ = text.partition(_LAST_LINE)
+        rows += [(name, text), (name, terms), (name, terms + last)]
+    names, texts = zip(*rows)
+    return spark.createDataFrame(pa.table({"licence": names, "text": texts}))
+
+
 def licences_in_files(spark: SparkSession, path: str) -> DataFrame:
     """Such a table from a folder of text files, each named for its licence."""
     name = F.regexp_replace("_metadata.file_name", r"\.(txt|md)$", "")
@@ -136,4 +165,4 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
     """The licence that each document is, and the licence notices in it."""
-    return find_licences(table(spark, root, "documents").select("doc_id", "text"), known_licences(spark))
+    return find_licences(table(spark, root, "documents").select("doc_id", "text"), all_licences(spark))

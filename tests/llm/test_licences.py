@@ -1,5 +1,7 @@
 """Licence texts in other spellings, and notices within documents."""
 
+from importlib.resources import files
+
 from pyspark.sql import functions as F
 
 from cinegrain.llm import licences
@@ -28,6 +30,17 @@ def test_licences_from_files(spark, scratch_dir):
         (1, "House-1.0"), (2, "BSD-3-Clause")}
 
 
+def test_full_texts_and_usual_titles(spark, scratch_dir):
+    texts = {f.name.removesuffix(".txt"): f.read_text() for f in files("cinegrain.llm").joinpath("licence_texts").iterdir()}
+    assert {"GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "Apache-2.0"} <= set(texts)
+    mit = next(t for n, t in licences.KNOWN if n == "MIT")
+    rows = [*texts.items(), ("MIT", "The MIT License (MIT)\n\nCopyright (c) 2015 Someone\n\n" + mit),
+            ("Apache-2.0", texts["Apache-2.0"].split("APPENDIX")[0])]
+    spark.createDataFrame(rows, "doc_id string, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = licences.document_licences(spark, scratch_dir).collect()
+    assert len(found) == len(rows) and all(r.licence == r.doc_id for r in found)
+
+
 def test_query(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     found = licences.document_licences(spark, odd_dir)
