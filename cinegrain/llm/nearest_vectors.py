@@ -6,6 +6,8 @@ median of a projection on the line between two of its vectors. All vectors
 are then put into one leaf of every tree. A query searches all trees through
 one priority queue, nearest split first, until it has visited its share of
 the leaves, and the vectors in them are ranked by their exact inner product.
+Empty leaves do not count, and the search goes on until the leaves hold several
+times as many vectors as are asked for, or none are left.
 
 Vectors get one more coordinate that brings them to equal length, so that
 nearness in the trees means a large inner product whatever their lengths.
@@ -30,9 +32,11 @@ from cinegrain.llm.tables import cut, table
 
 TREES = 4
 DEPTH = 6
-#: Leaves that a query visits, of all trees together. On 64-dimensional
+#: Leaves with vectors that a query visits, of all trees together. On 64-dimensional
 #: vectors with little structure a quarter of the leaves finds over 90 percent.
 VISITS = 80
+#: Distinct vectors that the visited leaves hold at least, for each neighbour asked for.
+HELD = 5
 SAMPLE = 20_000
 #: Vectors or queries of a leaf that are compared at once.
 BLOCK = 8192
@@ -41,8 +45,10 @@ BLOCK = 8192
 class Forest:
     """``TREES`` complete binary trees; the children of node i are 2i+1 and 2i+2."""
 
-    def __init__(self, sample: np.ndarray, longest: float, seed: int = 0):
+    def __init__(self, sample: np.ndarray, longest: float, k: int = 20, seed: int = 0):
         self.longest = longest
+        self.enough = HELD * (k + 1)
+        distinct = np.unique(sample, axis=0)
         sample = self.lifted(sample)
         rng = np.random.default_rng(seed)
         self.inner = 2 ** DEPTH - 1
@@ -60,6 +66,8 @@ class Forest:
                 rows[2 * node + 1], rows[2 * node + 2] = own[left], own[~left]
         lengths = np.linalg.norm(self.normals, axis=2)
         self.lengths = np.where(lengths > 0, lengths, 1.0)
+        #: Distinct vectors of the sample in each leaf: all vectors hold as many at least.
+        self.sizes = np.bincount(self.leaves(distinct).ravel(), minlength=TREES * (self.inner + 1)).tolist()
 
     def lifted(self, vectors: np.ndarray) -> np.ndarray:
         rest = np.maximum(self.longest ** 2 - (vectors ** 2).sum(axis=1), 0)
@@ -86,10 +94,14 @@ class Forest:
     def _visit(self, margins: np.ndarray) -> list[int]:
         waiting = [(0.0, tree, 0) for tree in range(TREES)]
         found: list[int] = []
-        while waiting and len(found) < VISITS:
+        visits, held = 0, [0] * TREES
+        while waiting and (visits < VISITS or max(held) < self.enough):
             far, tree, node = heapq.heappop(waiting)
             if node >= self.inner:
-                found.append(node - self.inner + tree * (self.inner + 1))
+                leaf = node - self.inner + tree * (self.inner + 1)
+                found.append(leaf)
+                visits += self.sizes[leaf] > 0
+                held[tree] += self.sizes[leaf]
                 continue
             margin = margins[tree, node]
             near = 2 * node + 1 + int(margin > 0)
@@ -138,7 +150,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     rows, longest = good.agg(F.count(F.lit(1)), F.max(length)).first()
     part = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < F.lit(1_000_000 * SAMPLE / rows)
     sample = np.array([r[0] for r in good.where(part).select("vector").collect()], dtype=np.float64)
-    forest = Forest(sample.reshape(-1, width["n"]), longest)
+    forest = Forest(sample.reshape(-1, width["n"]), longest, k)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

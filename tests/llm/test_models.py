@@ -37,6 +37,14 @@ def test_recall_and_order(spark, monkeypatch, copies):
     assert hits >= 0.9 * 50 * 20
 
 
+@pytest.mark.parametrize("n", [2, 21])
+def test_small_tables_give_all_candidates(spark, n):
+    rows = [(i, [float(i == j) for j in range(n)]) for i in range(n)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = nearest_vectors.nearest(frame, F.lit(True)).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == {i: n - 1 for i in range(n)}
+
+
 def test_embeddings_query(spark, odd_dir):
     assert nearest_vectors.nearest_embeddings(spark, odd_dir).count() > 0
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
