@@ -10,6 +10,8 @@ lines, which move into its parent when it closes, so depth costs no recursion.
 * List items start with ``-`` or their number and are indented.
 * Table cells are padded to the width of their column.
 * White space is collapsed except in ``pre`` and ``textarea``.
+* Formulas and the labels of drawings are text, without their annotations,
+  descriptions and definitions.
 * Scripts, styles, the head, templates, comments, and elements hidden by
   attribute or inline style give no text.
 
@@ -31,7 +33,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cinegrain.llm.tables import table
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set("head title script style template noscript datalist iframe object audio video canvas svg math".split())
+UNSEEN = set("head title script style template noscript datalist iframe object audio video canvas".split())
+#: Parts of drawings and formulas that are not shown, and those that stand apart from the text beside them.
+DRAWN = {"svg", "math"}
+UNDRAWN = set("annotation annotation-xml mphantom defs metadata desc symbol clippath mask marker pattern".split())
+APART = {"text", "mtd"}
 HEAD = set("title base link meta script style template noscript".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 BLOCKS = SPACED | set("""address article aside body caption center dd details dialog div dt fieldset figcaption
@@ -187,6 +193,10 @@ class PageText(HTMLParser):
             return
         own = dict(attrs)
         hidden = tag in UNSEEN or "hidden" in own or bool(_HIDDEN_STYLE.search(own.get("style") or ""))
+        if tag in UNDRAWN | APART and self._nearest(DRAWN, set()) is not None:
+            hidden |= tag in UNDRAWN
+            if not (hidden or parent.hidden):
+                parent.lines.add(" ", False)
         if not (hidden or parent.hidden):
             self._space(tag, parent.lines)
             if tag == "tr" and (at := self._nearest({"table"}, set())) is not None:

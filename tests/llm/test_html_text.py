@@ -26,6 +26,15 @@ def test_layout(html):
     assert visible_text(html) == CASES[html]
 
 
+def test_formulas_and_drawings():
+    formula = """<p>So <math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi></mrow>
+        <annotation encoding="application/x-tex">E=m</annotation></semantics></math> holds.</p>"""
+    assert visible_text(formula).split() == ["So", "E=m", "holds."]
+    drawing = """<svg><title>t</title><desc>d</desc><defs><text>u</text></defs><path d="M0"/><text>Input</text><text>Out<tspan>put</tspan></text></svg>"""
+    assert visible_text(drawing) == "Input Output"
+    assert visible_text("<desc>seen</desc>") == "seen"
+
+
 def test_deep_and_long_pages():
     assert visible_text("<div>" * 20000 + "x") == "x"
     assert len(visible_text("<p>word " * 50000)) == 50000 * 6 - 2
