@@ -25,6 +25,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,6 @@ FIRST_STEP = 16
 ROWS = 200_000
 
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_UPPER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 
 
 def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +63,7 @@ def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for rows in batches:
         for doc_id, row, text in zip(*(rows.column(c).to_pylist() for c in ("doc_id", "row", "text"))):
-            found = find((text or "").translate(_UPPER))
+            found = find((text or "").encode().lower().decode())  # bytes have only A-Z in upper case
             counts = Counter(found)
             counts[""] = 1  # stands for the text itself
             ids.append((doc_id, row))
@@ -79,7 +79,7 @@ def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def query_terms(queries: DataFrame, item: str, text: str) -> DataFrame:
     """The distinct terms of each query, as ``item`` and ``term``."""
-    lower = F.translate(F.coalesce(F.col(text), F.lit("")), "".join(map(chr, _UPPER)), "".join(map(chr, _UPPER.values())))
+    lower = F.translate(F.coalesce(F.col(text), F.lit("")), ascii_uppercase, ascii_lowercase)
     return queries.where(F.col(item).isNotNull()).select(
         F.col(item).alias("item"), F.explode(F.regexp_extract_all(lower, F.lit(TERM), F.lit(0))).alias("term")).distinct()
 

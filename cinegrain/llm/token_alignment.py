@@ -21,6 +21,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,8 @@ from cinegrain.llm.tables import by_size, cut, small, stored, table, tokenizer_f
 
 #: Bytes of text that are aligned together.
 BATCH_BYTES = 1_000_000
-#: Bytes of remembered parts and their groups per Python worker.
-CACHE_BYTES = 30_000_000
+#: Bytes of remembered parts and their tokens per Python worker.
+CACHE_BYTES = 100_000_000
 #: Pairs of token ids whose counts may be broadcast. Their number is bounded
 #: by the two vocabularies, not by the corpus.
 BROADCAST_PAIRS = 5_000_000
@@ -46,90 +47,105 @@ _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
 class Aligner:
-    """Aligns texts and remembers the parts it has seen."""
+    """Aligns texts and remembers the tokens of the parts it has seen."""
 
     def __init__(self, a_path: str, b_path: str):
         from sentencepiece import SentencePieceProcessor
 
         codec = TextCodec(a_path)
         codec.tokenizer.encode_special_tokens = True
-        self.a, self.a_bytes = codec.tokenizer, codec.token_bytes
+        self.a = codec.tokenizer
         self.b = SentencePieceProcessor(model_file=b_path)
-        self.b_bytes = [self._piece_bytes(self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
+        self.bytes = [codec.token_bytes, [_piece_bytes(self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]]
+        self.lengths = [np.array(list(map(len, tokens))) for tokens in self.bytes]
+        # Each id as it is written inside and at the end of its side of a group.
+        self.written = pa.array([f"{i}{mark}" for tokens, end in zip(self.bytes, "|;")
+                                 for i in range(len(tokens)) for mark in ("," + end)])
+        self.lone_space = [self.b.piece_to_id("▁")]
         self.forget()
 
-    @staticmethod
-    def _piece_bytes(piece: str) -> bytes:
-        byte = _BYTE_PIECE.fullmatch(piece)
-        return bytes([int(byte[1], 16)]) if byte else piece.replace("▁", " ").encode()
-
     def forget(self) -> None:
         self.number: dict[str, int] = {}
-        self.groups: list[str | None] = []
-        self.sizes: list[tuple[int, int, int, int]] = []  # A tokens, B tokens, groups, links
-        self.links: list[int] = []
         self.held = 0
-
-    def _align(self, a: list[int], b: list[int]) -> tuple[list[str], list[int]]:
-        """Groups and links of two encodings of the same bytes."""
-        groups, links = [], []
-        i = j = first_a = first_b = 0
-        end_a, end_b = len(self.a_bytes[a[0]]), len(self.b_bytes[b[0]])
-        while True:
-            links.append(a[i] * len(self.b_bytes) + b[j])
-            at = min(end_a, end_b)
-            if end_a == end_b:
-                groups.append(",".join(map(str, a[first_a:i + 1])) + "|" + ",".join(map(str, b[first_b:j + 1])))
-                first_a, first_b = i + 1, j + 1
-                if first_a == len(a):
-                    return groups, links
-            if end_a == at:
-                i += 1
-                end_a += len(self.a_bytes[a[i]])
-            if end_b == at:
-                j += 1
-                end_b += len(self.b_bytes[b[j]])
+        self.spelt = np.empty(0, dtype=bool)
+        self.ids = [np.empty(0, dtype=np.int64)] * 2
+        self.sizes = [np.empty(0, dtype=np.int64)] * 2
 
     def _learn(self, parts: list[str]) -> None:
-        lone_space = [self.b.piece_to_id("▁")]
-        all_a = [e.ids for e in self.a.encode_batch_fast(parts, add_special_tokens=False)]
-        all_b = self.b.encode([part[1:] for part in parts], num_threads=1)
-        for part, a, b in zip(parts, all_a, all_b):
-            b = b if part != " " else lone_space
-            text = part.encode()
-            same = (b"".join(map(self.a_bytes.__getitem__, a)) == text
-                    and b"".join(map(self.b_bytes.__getitem__, b)) == text)
-            groups, links = self._align(a, b) if same else ([], [])
-            self.number[part] = len(self.groups)
-            self.groups.append(";".join(groups) if same else None)
-            self.sizes.append((len(a), len(b), len(groups), len(links)))
-            self.links += links
-            self.held += len(text) + 12 * (len(a) + len(b)) + 200
-
-    def align(self, texts: list[str]) -> Iterator[tuple[tuple[int, int, int, int], str, np.ndarray, np.ndarray]]:
-        """For each text: numbers of A tokens, B tokens, groups and links, the
-        groups, the distinct links and how often each occurs."""
-        cut_texts = []
+        if not parts:
+            return
+        found_a = [e.ids for e in self.a.encode_batch_fast(parts, add_special_tokens=False)]
+        found_b = self.b.encode([part[1:] for part in parts], num_threads=1)
+        found_b = [ids if part != " " else self.lone_space for part, ids in zip(parts, found_b)]
+        spelt = np.ones(len(parts), dtype=bool)
+        for side, found in enumerate((found_a, found_b)):
+            flat = list(chain.from_iterable(found))
+            join = lambda ids, tokens=self.bytes[side]: b"".join(map(tokens.__getitem__, ids))
+            if join(flat) != "".join(parts).encode():
+                spelt &= [join(ids) == part.encode() for part, ids in zip(parts, found)]
+            self.ids[side] = np.append(self.ids[side], flat)
+            self.sizes[side] = np.append(self.sizes[side], list(map(len, found)))
+        self.spelt = np.append(self.spelt, spelt)
+        self.number.update(zip(parts, range(len(self.number), len(self.spelt))))
+        self.held += sum(map(len, parts)) + 150 * len(parts)
+
+    def _tokens(self, side: int, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the numbered parts in a row, and how many each part has."""
+        starts, each = np.cumsum(self.sizes[side]) - self.sizes[side], self.sizes[side][numbers]
+        return self.ids[side][np.arange(each.sum()) + np.repeat(starts[numbers] - np.cumsum(each) + each, each)], each
+
+    def _parts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all parts of all texts in a row, and each one's text.
+        Texts that a tokenizer doesn't spell out have none."""
+        parts = []
         for text in texts:
             split = _FRESH_START.split if _SPACE_AFTER_OTHER_SPACE.search(text) else _PART.findall
-            cut_texts.append(split(" " + text) if text else [])
+            parts.append(split(" " + text) if text else [])
         if self.held > CACHE_BYTES:
             self.forget()
-        self._learn(list({part for parts in cut_texts for part in parts}.difference(self.number)))
-        sizes = np.array(self.sizes or [(0, 0, 0, 0)], dtype=np.int64)
-        starts, links = np.cumsum(sizes[:, 3]) - sizes[:, 3], np.array(self.links, dtype=np.int64)
-        for parts in cut_texts:
-            numbers = list(map(self.number.__getitem__, parts))
-            groups = list(map(self.groups.__getitem__, numbers))
-            if not parts or None in groups:
-                yield (0, 0, 0, 0), "", links[:0], links[:0]
-                continue
-            own, times = np.unique(numbers, return_counts=True)
-            each = sizes[own, 3]
-            at = np.arange(each.sum()) + np.repeat(starts[own] - np.cumsum(each) + each, each)
-            pairs, place = np.unique(links[at], return_inverse=True)
-            occurs = np.bincount(place, np.repeat(times, each)).astype(np.int64)
-            yield tuple(times @ sizes[own]), ";".join(groups), pairs, occurs
+        self._learn(list(set(chain.from_iterable(parts)).difference(self.number)))
+        numbers = np.fromiter(map(self.number.__getitem__, chain.from_iterable(parts)), dtype=np.int64)
+        of = np.repeat(np.arange(len(texts)), list(map(len, parts)))
+        good = ~np.isin(of, of[~self.spelt[numbers]])
+        return numbers[good], of[good]
+
+    def align(self, texts: list[str]) -> list[pa.Array]:
+        """For each text: numbers of A tokens, B tokens, groups and links, the
+        groups, the distinct links and how often each occurs."""
+        numbers, of = self._parts(texts)
+        (a, each_a), (b, each_b) = self._tokens(0, numbers), self._tokens(1, numbers)
+        n_a, n_b = (np.bincount(of, each, len(texts)).astype(np.int64) for each in (each_a, each_b))
+        # Both cover the same bytes, so a token is known by the byte it ends at.
+        end_a, end_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
+        size = int(end_a[-1]) + 1 if len(a) else 1
+        ends = np.zeros((2, size), dtype=bool)
+        ends[0, end_a] = ends[1, end_b] = True
+        until_a, until_b = np.cumsum(ends, axis=1, dtype=np.int32)
+        shared = np.flatnonzero(ends[0] & ends[1])
+        cuts = np.flatnonzero(ends[0] | ends[1])
+        text_of_a = np.repeat(of, each_a)
+
+        in_a, in_b = until_a[cuts] - ends[0, cuts], until_b[cuts] - ends[1, cuts]
+        n_pairs = len(self.bytes[0]) * len(self.bytes[1])
+        link, occurs = np.unique(text_of_a[in_a] * n_pairs + a[in_a] * len(self.bytes[1]) + b[in_b], return_counts=True)
+        each_link = pa.array(np.searchsorted(link, np.arange(len(texts) + 1) * n_pairs), pa.int32())
+
+        group_a, group_b = np.searchsorted(shared, end_a), np.searchsorted(shared, end_b)
+        order = np.empty(len(a) + len(b), dtype=np.int64)
+        order[np.arange(len(a)) + np.append(0, until_b[shared])[group_a]] = 2 * a + ends[1, end_a]
+        order[np.arange(len(b)) + until_a[shared][group_b]] = 2 * (len(self.bytes[0]) + b) + ends[0, end_b]
+        _, offsets, data = self.written.take(pa.array(order)).buffers()
+        offsets = np.frombuffer(offsets, dtype=np.int32)[np.append(0, np.cumsum(n_a + n_b))] if len(order) else [0] * (len(texts) + 1)
+        data = memoryview(data) if len(order) else b""
+        groups = [bytes(data[low:max(low, high - 1)]) for low, high in zip(offsets, offsets[1:])]
+        return [pa.array(n_a), pa.array(n_b), pa.array(np.bincount(text_of_a[until_a[shared] - 1], minlength=len(texts))),
+                pa.array(np.bincount(text_of_a[in_a], minlength=len(texts))), pa.array(groups, pa.binary()).cast(pa.string()),
+                pa.ListArray.from_arrays(each_link, pa.array(link % n_pairs)), pa.ListArray.from_arrays(each_link, pa.array(occurs))]
+
+
+def _piece_bytes(piece: str) -> bytes:
+    byte = _BYTE_PIECE.fullmatch(piece)
+    return bytes([int(byte[1], 16)]) if byte else piece.replace("▁", " ").encode()
 
 
 @lru_cache(maxsize=1)
@@ -137,11 +153,6 @@ def aligner(a_path: str, b_path: str) -> Aligner:
     return Aligner(a_path, b_path)
 
 
-def _lists(parts: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, parts)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts), kind))
-
-
 def align_texts(texts: DataFrame, a_path: str, b_path: str) -> DataFrame:
     """Align each row's ``text``, given with its number of ``copies``.
 
@@ -155,11 +166,9 @@ def align_texts(texts: DataFrame, a_path: str, b_path: str) -> DataFrame:
             sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()
             for start, length in by_size(sizes, BATCH_BYTES):
                 part = batch.slice(start, length)
-                counts, groups, pairs, occurs = zip(*own.align([t or "" for t in part.column("text").to_pylist()]))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("text"), part.column("copies"), *(pa.array(c, pa.int64()) for c in zip(*counts)),
-                     pa.array(groups, pa.large_string()).cast(pa.string()), _lists(pairs, pa.int64()),
-                     _lists(occurs, pa.int64())],
+                    [part.column("text"), part.column("copies"),
+                     *own.align([t or "" for t in part.column("text").to_pylist()])],
                     names=["text", "copies", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "occurs"])
 
     return texts.select("text", "copies").mapInArrow(
