@@ -17,6 +17,7 @@ Null texts count as empty. An empty text has no tokens.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,10 +32,10 @@ from cinegrain.llm.tables import table, tokenizer_file
 LEAF_CHARS = 4096
 #: Outer tokens of a window that must equal the tokens found before the join.
 AGREE = 3
-#: Remembered pieces per Python worker.
-CACHE_PIECES = 300_000
+#: Bytes of remembered pieces, their ids and their entries per Python worker.
+CACHE_BYTES = 50_000_000
 #: Characters of text that are looked up together.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 250_000
 
 _PIECE = re.compile(r" *[^ ]+| +")
 _SPACE_AFTER_OTHER_SPACE = re.compile(r"[^\S ] ")
@@ -66,7 +67,8 @@ class TextCodec:
         for token, i in vocabulary.items():
             self.token_bytes[i] = (token.encode() if token in self.special
                                    else bytes(byte_of[c] for c in token))
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, array] = {}
+        self.held = 0
 
     def _encode_all(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -80,20 +82,22 @@ class TextCodec:
     def encode(self, texts: list[str]) -> Iterator[list[int]]:
         """Token ids of each text."""
         cut = [self.pieces(text) for text in texts]
-        if len(self.known) > CACHE_PIECES:
+        if self.held > CACHE_BYTES:
             self.known.clear()
+            self.held = 0
         new = list({p for pieces in cut for p in pieces}.difference(self.known))
         long = [p for p in new if len(p) > self.leaf_chars]
         short = [p for p in new if len(p) <= self.leaf_chars]
-        found = dict(zip(short, self._encode_all(short)))
-        found.update((p, self.encode_unsplit(p)) for p in long)
-        self.known.update((p, found[p]) for p in short)
+        found = {p: array("I", self.encode_unsplit(p)) for p in long}
         known = self.known
+        for p, ids in zip(short, self._encode_all(short)):
+            known[p] = array("I", ids)
+            self.held += len(p) + 4 * len(ids) + 200
         for pieces in cut:
-            ids: list[int] = []
+            joined = array("I")
             for p in pieces:
-                ids += known[p] if p in known else found[p]
-            yield ids
+                joined += known[p] if p in known else found[p]
+            yield joined.tolist()
 
     def _leaves(self, text: str) -> list[str]:
         """Leaves of ``leaf_chars`` characters; no special token is cut."""

@@ -43,6 +43,8 @@ SIMILAR_PERCENT = 75
 FIRST_MATCHES_PERCENT = 8
 #: Documents of a group that are compared with each other at once.
 BLOCK_DOCUMENTS = 1024
+#: Shingles that the documents of a block hold together, on average.
+BLOCK_ENTRIES = 2_000_000
 #: Shingles of a block that are compared at once.
 BLOCK_SHINGLES = 4096
 #: Rows sent from Python at once.
@@ -138,7 +140,7 @@ def _link_block(rows: pa.Table) -> pa.Table:
     _, shingle, holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
     owner, often = np.repeat(np.arange(len(node)), lengths), holders[shingle] > 1
     renumbered = np.cumsum(holders > 1) - 1
-    shared = _overlaps(owner[often], renumbered[shingle[often]], left, right)
+    shared = _overlaps(owner[often], renumbered[shingle[often]], left, right).astype(np.int64)
     linked = 100 * shared >= SIMILAR_PERCENT * (size[left][:, None] + size[right][None, :] - shared)
     root = node.copy()
     while True:
@@ -156,11 +158,12 @@ def _links(sets: DataFrame) -> DataFrame:
     shared shingles from rare to frequent)."""
     prefix = F.slice("shingles", F.lit(1),
                      F.size("shingles") - _part(F.col("n_shingles"), SIMILAR_PERCENT) + 1)
-    offers = sets.select("node", F.explode(prefix).alias("shingle"))
+    offers = sets.select("node", F.size("shingles").alias("held"), F.explode(prefix).alias("shingle"))
     hubs = offers.groupBy("shingle").agg(
         F.min_by("node", F.xxhash64("node")).alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = cut(offers.join(hubs, "shingle").select("hub", "node").distinct())
-    blocks = members.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).alias("blocks"))
+    members = cut(offers.join(hubs, "shingle").select("hub", "node", "held").distinct())
+    blocks = members.groupBy("hub").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS), F.ceil(F.sum("held") / BLOCK_ENTRIES)).alias("blocks"))
     placed = (members.join(blocks, "hub")
               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

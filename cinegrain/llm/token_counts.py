@@ -28,8 +28,8 @@ from cinegrain.llm.tables import table, tokenizer_file
 CONTEXT_TOKENS = 4096
 #: Bytes of text that are counted together.
 BATCH_BYTES = 2_000_000
-#: Remembered parts per Python worker.
-CACHE_PARTS = 500_000
+#: Bytes of remembered parts and their entries per Python worker.
+CACHE_BYTES = 80_000_000
 
 # The model writes a space as U+2581, so a text may hold either.
 _PART = re.compile("[ ▁]*[^ ▁]+|[ ▁]+")
@@ -46,10 +46,12 @@ class TokenCounter:
         if any("▁" in p.lstrip("▁") for p in pieces):
             raise ValueError(f"{path} has tokens that reach over a space; texts can't be split")
         self.known: dict[str, int] = {}
+        self.held = 0
 
     def _count_new(self, parts: list[str]) -> None:
         for part, ids in zip(parts, self.model.encode(parts, num_threads=1)):
             self.known[part] = len(ids)
+            self.held += len(part) + 150
 
     def count(self, texts: list[str]) -> list[int]:
         # The model puts one space before every text it encodes. That stands
@@ -59,8 +61,9 @@ class TokenCounter:
             parts = _PART.findall(text)
             firsts.append(parts[0] if parts else None)
             rests.append([p[1:] for p in parts[1:]])
-        if len(self.known) > CACHE_PARTS:
+        if self.held > CACHE_BYTES:
             self.known.clear()
+            self.held = 0
         self.known[""] = 1  # a single space at the end
         new = {p for parts in rests for p in parts} | {p for p in firsts if p is not None}
         self._count_new(list(new.difference(self.known)))
