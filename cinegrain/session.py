@@ -53,18 +53,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    if not base:
-        current = sc.getCheckpointDir()
-        if current:
-            base = os.path.dirname(current.rstrip("/"))
-        elif sc.master.startswith("local"):
-            base = tempfile.mkdtemp(prefix="cinegrain-")
-        else:
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        spark.conf.set("spark.checkpoint.dir", base)
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(os.path.join(base, "checkpoints"))
-    return base
+        if not base and not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        sc.setCheckpointDir(os.path.join(base or tempfile.mkdtemp(prefix="cinegrain-"), "checkpoints"))
+    # A running session's setting can't be changed, so without it the folder
+    # is told from the context's, which Spark makes below the one it is given.
+    return base or os.path.dirname(sc.getCheckpointDir())
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:

@@ -9,10 +9,6 @@ from cinegrain.session import local_session
 @pytest.fixture(scope="session")
 def spark():
     session = local_session("local[4]", shuffle_partitions=8, app_name="cinegrain-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="cinegrain-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "rdd"))
     yield session
     session.stop()
 
