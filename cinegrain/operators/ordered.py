@@ -116,6 +116,44 @@ def running_totals(df: DataFrame, key: str, order: Sequence[str], value: str,
     return joined.select(*df.columns, count.alias("running_count"), total.alias("running_sum"))
 
 
+def earlier_sums(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str],
+                 slices: int | None = None) -> DataFrame:
+    """Add ``before_<v>`` for each value: its sum over the key's earlier rows,
+    0 on the first. No two rows of a key may be equal in ``order``."""
+    sliced = range_slices(df, key, order, slices)
+    earlier = _window(key, order).rowsBetween(Window.unboundedPreceding, -1)
+    local = sliced.select("*", *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_before_{v}") for v in values])
+
+    # What the last key of each slice has added up to by the slice's end.
+    per_key = sliced.groupBy(SLICE, key).agg(*[F.sum(v).alias(v) for v in values])
+    tails = per_key.groupBy(SLICE).agg(F.max_by(F.struct(F.col(key).alias("key"), *values), F.col(key)).alias("t"))
+    across = Window.partitionBy("t.key").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = tails.select(SLICE, F.struct("t.key", *[F.sum(f"t.{v}").over(across).alias(v) for v in values]).alias("r"))
+    carry = reached.select(SLICE, F.lag("r").over(Window.orderBy(SLICE)).alias(_CARRY))
+
+    joined = local.join(F.broadcast(carry), SLICE, "left")
+    continues = F.coalesce(F.col(f"{_CARRY}.key") == F.col(key), F.lit(False))
+    return joined.select(*df.columns, *[
+        (F.col(f"_before_{v}") + F.when(continues, F.col(f"{_CARRY}.{v}")).otherwise(F.lit(0))).alias(f"before_{v}")
+        for v in values])
+
+
+def sums_within(df: DataFrame, key: str, time: str, values: Sequence[str], width: int,
+                slices: int | None = None) -> DataFrame:
+    """Per ``key`` and ``time`` (one row each): ``within_<v>``, the sum of
+    each value over the key's rows less than or just ``width`` before it.
+
+    The sum is what lies before the row less what lay before the window
+    opened. The openings are sorted in among the rows, so both are read off
+    one ordered scan and a window may reach over any number of slices."""
+    rows = df.select(key, F.col(time).alias("_at"), F.col(time).alias("_of"), F.lit(1).alias("_sign"), *values)
+    opens = df.select(key, (F.col(time) - width).alias("_at"), F.col(time).alias("_of"), F.lit(-1).alias("_sign"),
+                      *[(F.col(v) * 0).alias(v) for v in values])
+    sums = earlier_sums(rows.unionByName(opens), key, ["_at", "_sign"], values, slices)
+    return sums.groupBy(key, F.col("_of").alias(time)).agg(
+        *[F.sum(F.col("_sign") * F.col(f"before_{v}")).alias(f"within_{v}") for v in values])
+
+
 def sessionize(df: DataFrame, key: str, time: str, order: Sequence[str], max_gap: int,
                slices: int | None = None) -> DataFrame:
     """Add ``session_start``: the ``time`` value of the first row of the

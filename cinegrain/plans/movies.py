@@ -49,6 +49,9 @@ BAD_ID = "bad_id"
 _NAMED = T.StructType([T.StructField("name", T.StringType())])
 _LANGUAGE = T.StructType([T.StructField("iso_639_1", T.StringType())])
 
+#: The last day the feeds describe. A later release date is not believed, on
+#: whatever day a job runs; None stands for today.
+FEED_DATE = dt.date(2026, 12, 31)
 MERGED_COLUMNS = ["id", "title", "tagline", "overview", "release_date", "belongs_to_collection",
                   "adult", "genres", "spoken_languages", "production_companies"]
 
@@ -198,7 +201,7 @@ def movie_languages(spark: SparkSession, root: str) -> DataFrame:
         strict_list(field(F.col("tokens"), LANGUAGES), _LANGUAGE, "iso_639_1").alias("languages"))
 
 
-def movie_release_dates(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+def movie_release_dates(spark: SparkSession, root: str, as_of: dt.date | None = FEED_DATE) -> DataFrame:
     return accepted_movie_lines(spark, root).select(
         "line_no", "id",
         standardize_date(field(F.col("tokens"), RELEASE_DATE), as_of).alias("release_date"))
@@ -263,7 +266,7 @@ def merge_movie_batch(fields: DataFrame, target: str) -> DataFrame:
     return table.where(F.col("title").isNotNull()).select(*MERGED_COLUMNS)
 
 
-def merged_movies_frame(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+def merged_movies_frame(spark: SparkSession, root: str, as_of: dt.date | None = FEED_DATE) -> DataFrame:
     return merge_movie_fields(decoded_fields(accepted_movie_lines(spark, root), as_of))
 
 
