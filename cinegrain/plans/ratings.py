@@ -255,8 +255,11 @@ def user_rating_sessions(spark: SparkSession, root: str,
                          max_gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions of each user's ratings: a new session starts at the first
     rating and after every gap longer than ``max_gap`` seconds."""
-    silver = silver_ratings_frame(spark, root).select(
-        "userId", "movieId", "timestamp", "rating", "rating_time")
+    return sessions_of(silver_ratings_frame(spark, root), max_gap)
+
+
+def sessions_of(silver: DataFrame, max_gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    silver = silver.select("userId", "movieId", "timestamp", "rating", "rating_time")
     tagged = sessionize(silver, "userId", "timestamp", ["timestamp", "movieId"], max_gap)
     return tagged.groupBy("userId", "session_start").agg(
         F.min("rating_time").alias("session_start_time"),

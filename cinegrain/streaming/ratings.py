@@ -59,11 +59,17 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 def read_rating_stream(spark: SparkSession, source: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ratings at ``source`` (a folder of Parquet files, or one file) as a
+    """The ratings at ``source`` as a stream, with the position of each row."""
+    return read_feed_stream(spark, source, RATING_SCHEMA, max_files_per_trigger)
+
+
+def read_feed_stream(spark: SparkSession, source: str, schema: T.StructType,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """The feed at ``source`` (a folder of Parquet files, or one file) as a
     stream with ``src_pos``, the arrival position of each row."""
     # Files count however old they are; by default a file a week older than
     # the newest one seen would be skipped.
-    reader = spark.readStream.schema(RATING_SCHEMA).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, source):
@@ -72,7 +78,7 @@ def read_rating_stream(spark: SparkSession, source: str,
         reader = reader.option("pathGlobFilter", os.path.basename(source))
         source = os.path.dirname(source)
     stream = reader.parquet(source)
-    return stream.select(*RATING_SCHEMA.names, source_position().alias("src_pos"))
+    return stream.select(*schema.names, source_position().alias("src_pos"))
 
 
 def stream_folder(spark: SparkSession, source: str, job: str) -> str:
@@ -90,7 +96,7 @@ def _use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def _run_available(query: StreamingQuery) -> None:
+def run_available(query: StreamingQuery) -> None:
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -122,7 +128,7 @@ def rating_stream_latest(spark: SparkSession, root: str, folder: str | None = No
     """Silver ratings maintained from the ratings feed read as a stream."""
     source = feed_path(root, RATINGS)
     folder = folder or stream_folder(spark, source, "latest")
-    _run_available(start_rating_stream_latest(
+    run_available(start_rating_stream_latest(
         spark, source, folder, max_files_per_trigger=max_files_per_trigger))
     return read_merged_ratings(spark, os.path.join(folder, "latest"))
 
@@ -167,7 +173,7 @@ def rating_stream_daily_counts(spark: SparkSession, root: str, folder: str | Non
     """Ratings per movie per UTC day, maintained from the stream."""
     source = feed_path(root, RATINGS)
     folder = folder or stream_folder(spark, source, "daily_counts")
-    _run_available(start_rating_stream_daily_counts(
+    run_available(start_rating_stream_daily_counts(
         spark, source, folder, max_files_per_trigger=max_files_per_trigger))
     return read_merged(spark, os.path.join(folder, "counts"), newest_count).select("movieId", "day", "ratings")
 
@@ -208,7 +214,7 @@ def rating_stream_watermarked_counts(spark: SparkSession, root: str, folder: str
     dated more than a day after they are read are ignored."""
     source = feed_path(root, RATINGS)
     folder = folder or stream_folder(spark, source, "watermarked_counts")
-    _run_available(start_rating_stream_watermarked_counts(
+    run_available(start_rating_stream_watermarked_counts(
         spark, source, folder, delay=delay, max_files_per_trigger=max_files_per_trigger))
     return spark.read.parquet(os.path.join(folder, "counts"))
 
@@ -245,7 +251,7 @@ def rating_stream_dedupe(spark: SparkSession, root: str, folder: str | None = No
     """Every distinct (userId, movieId, rating, timestamp) event, once."""
     source = feed_path(root, RATINGS)
     folder = folder or stream_folder(spark, source, "dedupe")
-    _run_available(start_rating_stream_dedupe(
+    run_available(start_rating_stream_dedupe(
         spark, source, folder, max_files_per_trigger=max_files_per_trigger))
     return spark.read.parquet(os.path.join(folder, "events"))
 
