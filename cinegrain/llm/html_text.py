@@ -8,7 +8,9 @@ lines, which move into its parent when it closes, so depth costs no recursion.
 * Blocks start a new line; paragraphs, headings, lists and tables stand apart
   by an empty line.
 * List items start with ``-`` or their number and are indented.
-* Table cells are padded to the width of their column.
+* Table cells are padded to the width of their column and keep clear of cells
+  that span several columns or rows. A very wide cell runs on without widening
+  its column, so padding stays small.
 * White space is collapsed except in ``pre`` and ``textarea``.
 * Formulas and the labels of drawings are text, without their annotations,
   descriptions and definitions.
@@ -16,7 +18,8 @@ lines, which move into its parent when it closes, so depth costs no recursion.
   attribute or inline style give no text.
 
 A null page gives null, an empty or fully hidden one an empty text. Broken or
-unclosed markup is read as far as it goes.
+unclosed markup is read as far as it goes. Repeated rows are rendered each, and
+a column of ``pages`` with the name of the result is replaced.
 """
 
 from __future__ import annotations
@@ -50,7 +53,12 @@ CLOSES = {
 } | {tag: ({"tr", "thead", "tbody", "tfoot", "caption"}, {"table"}) for tag in ("thead", "tbody", "tfoot")}
 HOLDS_LINES = {"li", "td", "th", "table"}
 
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
+#: A cell wider than this doesn't widen its column.
+WIDEST_COLUMN = 100
+
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
+_NUMBER = re.compile(r"\s*([-+]?\d{1,9})")
 _SPACE = re.compile(r"[ \t\n\f\r]+")
 
 
@@ -93,34 +101,83 @@ class Lines:
         return self.done
 
 
+def _number(text: str | None) -> int | None:
+    found = _NUMBER.match(text or "")
+    return int(found[1]) if found else None
+
+
 class Element:
-    __slots__ = ("tag", "hidden", "pre", "lines", "rows", "items")
+    """An open element. What is ``gone`` takes all it holds with it; what is
+    ``veiled`` may hold elements that are visible again."""
+
+    __slots__ = ("tag", "gone", "veiled", "pre", "lines", "rows", "items", "number", "span")
 
-    def __init__(self, tag: str, parent: Element | None, hidden: bool):
+    def __init__(self, tag: str, parent: Element | None, gone: bool, own: dict[str, str | None]):
         self.tag = tag
-        self.hidden = hidden or (parent is not None and parent.hidden)
+        self.gone = gone or (parent is not None and parent.gone)
+        visibility = _VISIBILITY.search(own.get("style") or "")
+        self.veiled = visibility[1].lower() != "visible" if visibility else parent is not None and parent.veiled
         self.pre = tag in ("pre", "textarea") or (parent is not None and parent.pre)
         self.lines = Lines() if parent is None or tag in HOLDS_LINES else parent.lines
-        self.rows: list[list[list[str]]] = []
-        self.items = 0
+        self.rows: list[list[Cell]] = []
+        self.items = (_number(own.get("start")) or 1) - 1 if tag == "ol" else 0
+        self.number = _number(own.get("value")) if tag == "li" else None
+        self.span = [max(1, _number(own.get(name)) or 1) for name in ("colspan", "rowspan")] if tag in ("td", "th") else None
+
+    @property
+    def hidden(self) -> bool:
+        return self.gone or self.veiled
+
+
+#: Its lines, and the columns and rows that it spans.
+Cell = tuple[list[str], int, int]
 
 
 def _width(text: str) -> int:
     return len(text) if text.isascii() else sum(1 + (east_asian_width(c) in "WF") for c in text)
 
 
-def _aligned(rows: list[list[list[str]]]) -> list[str]:
-    """Rows of cells, each a list of lines, as lines with padded columns."""
-    widths: list[int] = []
-    for row in rows:
-        widths += [0] * (len(row) - len(widths))
-        for i, cell in enumerate(row):
-            widths[i] = max([widths[i], *map(_width, cell)])
+def _placed(rows: list[list[Cell]]) -> list[list[tuple[int, int, list[str]]]]:
+    """Column, columns spanned and lines of each row's cells."""
+    taken: dict[int, int] = {}  # columns held by cells from above, for how many more rows
     found = []
     for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            cells = [cell[k] if k < len(cell) else "" for cell in row]
-            found.append("  ".join(c + " " * (w - _width(c)) for c, w in zip(cells, widths)).rstrip())
+        placed, column = [], 0
+        held, taken = taken, {c: n - 1 for c, n in taken.items() if n > 1}
+        for lines, columns, deep in row:
+            while column in held:
+                column += 1
+            columns = min(columns, 1000)
+            placed.append((column, columns, lines))
+            if deep > 1:
+                taken |= dict.fromkeys(range(column, column + columns), deep - 1)
+            column += columns
+        found.append(placed)
+    return found
+
+
+def _aligned(rows: list[list[Cell]]) -> list[str]:
+    """Rows of cells as lines with padded columns."""
+    placed = _placed(rows)
+    widths = {column: 0 for row in placed for column, _, _ in row}
+    for row in placed:
+        for column, columns, lines in row:
+            if columns == 1:
+                widths[column] = max([widths[column], *(w for w in map(_width, lines) if w <= WIDEST_COLUMN)])
+    starts, at = {}, 0
+    for column in sorted(widths):
+        starts[column] = at
+        at += widths[column] + 2
+    found = []
+    for row in placed:
+        for k in range(max((len(lines) for _, _, lines in row), default=0)):
+            parts, end = [], 0
+            for column, _, lines in row:
+                if k < len(lines) and lines[k]:
+                    gap = max(starts[column] - end, 2 if end else 0)
+                    parts += [" " * gap, lines[k]]
+                    end += gap + _width(lines[k])
+            found.append("".join(parts).rstrip())
     return found
 
 
@@ -129,23 +186,25 @@ class PageText(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack = [Element("", None, False)]
+        self.stack = [Element("", None, False, {})]
+        self.places: dict[str, list[int]] = {}  # of the open elements of each tag
 
     def _nearest(self, tags: set[str], within: set[str]) -> int | None:
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag in tags:
-                return i
-            if self.stack[i].tag in within:
-                return None
-        return None
+        """The innermost open element of ``tags`` unless one of ``within`` is
+        open inside it."""
+        last = lambda names: max((self.places[t][-1] for t in names if self.places.get(t)), default=0)
+        at = last(tags)
+        return at if at and at >= last(within) else None
 
     def _close_to(self, depth: int) -> None:
         while len(self.stack) > depth:
-            self._close(self.stack.pop())
+            element = self.stack.pop()
+            self.places[element.tag].pop()
+            self._close(element)
 
     def _close(self, element: Element) -> None:
         parent = self.stack[-1]
-        if element.hidden:
+        if element.gone or element.veiled and element.tag not in HOLDS_LINES:
             return
         if element.tag in ("td", "th"):
             at = self._nearest({"table"}, set())
@@ -153,12 +212,14 @@ class PageText(HTMLParser):
                 rows = self.stack[at].rows
                 if not rows:
                     rows.append([])
-                rows[-1].append(element.lines.finished())
+                rows[-1].append((element.lines.finished(), *element.span))
                 return
+        if element.veiled and not (element.lines.finished() or element.rows):
+            return
         if element.tag == "li":
             marker = "- "
             if parent.tag == "ol":
-                parent.items += 1
+                parent.items = parent.items + 1 if element.number is None else element.number
                 marker = f"{parent.items}. "
             lines = element.lines.finished() or [""]
             indent = " " * len(marker)
@@ -192,16 +253,18 @@ class PageText(HTMLParser):
                 parent.lines.end_line(keep_empty=tag == "br" and parent.pre)
             return
         own = dict(attrs)
-        hidden = tag in UNSEEN or "hidden" in own or bool(_HIDDEN_STYLE.search(own.get("style") or ""))
+        gone = tag in UNSEEN or "hidden" in own or bool(_NOT_DISPLAYED.search(own.get("style") or ""))
         if tag in UNDRAWN | APART and self._nearest(DRAWN, set()) is not None:
-            hidden |= tag in UNDRAWN
-            if not (hidden or parent.hidden):
+            gone |= tag in UNDRAWN
+            if not (gone or parent.hidden):
                 parent.lines.add(" ", False)
-        if not (hidden or parent.hidden):
+        element = Element(tag, parent, gone, own)
+        if not element.hidden:
             self._space(tag, parent.lines)
-            if tag == "tr" and (at := self._nearest({"table"}, set())) is not None:
-                self.stack[at].rows.append([])
-        self.stack.append(Element(tag, parent, hidden))
+        if tag == "tr" and not element.gone and (at := self._nearest({"table"}, set())) is not None:
+            self.stack[at].rows.append([])
+        self.places.setdefault(tag, []).append(len(self.stack))
+        self.stack.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         within = set() if tag in ("table", "body", "html") else {"table"} if tag in ("tr", "tbody", "thead", "tfoot") \

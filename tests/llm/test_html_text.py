@@ -16,6 +16,12 @@ CASES = {
     "<pre>a  b\n  c</pre>d": "a  b\n  c\n\nd",
     "</p></div><b>un<i>closed": "unclosed",
     "a<b>b</b> <i> c</i>": "ab c",
+    "<table><tr><td colspan=2>wide heading<td>z<tr><td>a<td>b<td>c</table>": "wide heading  z\na  b  c",
+    "<table><tr><td rowspan=2>up<td>1<tr><td>2<tr><td>a<td>3</table>": "up  1\n    2\na   3",
+    "<table><tr><td style='visibility:hidden'>xx<td>1<tr><td>ab<td>2</table>": "    1\nab  2",
+    "<ol start=5><li>a<li value=9>b<li>c</ol>": "5. a\n9. b\n10. c",
+    "<div style='visibility:hidden'>x<b style='visibility: visible'>y</b></div>": "y",
+    "<div style='display:none'>x<b style='visibility:visible'>y</b></div>": "",
     "<td>cell without a table</td>": "cell without a table",
     "<!-- x --><template>t</template>&nbsp;v": "\xa0v",
 }
@@ -35,7 +41,14 @@ def test_formulas_and_drawings():
     assert visible_text("<desc>seen</desc>") == "seen"
 
 
+def test_padding_stays_near_the_size_of_the_page():
+    page = "<table><tr><td>" + "x" * 20_000 + "<td>y" + "<tr><td>a<td>b" * 300 + "</table>"
+    lines = visible_text(page).split("\n")
+    assert lines[0].endswith("x  y") and lines[1:] == ["a  b"] * 300
+
+
 def test_deep_and_long_pages():
+    assert visible_text("<div><p>" * 50_000 + "x") == "x"
     assert visible_text("<div>" * 20000 + "x") == "x"
     assert len(visible_text("<p>word " * 50000)) == 50000 * 6 - 2
 
