@@ -3,7 +3,8 @@ JSON reader.
 
 Spark's JSON reader already accepts single-quoted strings, so the cell is
 only rewritten outside string tokens: ``None``/``True``/``False`` become
-JSON words and trailing commas before ``]`` or ``}`` go away. Inside string
+JSON words, JSON's own words make the text unreadable as they do in Python,
+and trailing commas before ``]`` or ``}`` go away. Inside string
 tokens ``\\xNN`` escapes become ``\\u00NN``, and a backslash that starts no
 escape stays one; other escapes are read by the parser itself. Words inside strings (``'None left'``) are never
 touched, because the cell is first cut into string and non-string tokens.
@@ -41,11 +42,12 @@ def _rewrite_token(token: Column) -> Column:
     escapes = F.regexp_replace(token, r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
     escapes = F.regexp_replace(escapes, r"""(?<!\\)((?:\\\\)*+)\\(?![\\'"bfnrtu])""", r"$1\\\\")
     string_token = F.when(token.contains("\\"), escapes)
-    bare = F.regexp_replace(token, r"\bNone\b", "null")
+    bare = F.regexp_replace(token, r"\b(null|true|false)\b", "?")
+    bare = F.regexp_replace(bare, r"\bNone\b", "null")
     bare = F.regexp_replace(bare, r"\bTrue\b", "true")
     bare = F.regexp_replace(bare, r"\bFalse\b", "false")
     bare = F.regexp_replace(bare, r",(\s*[\]}])", "$1")
-    needs_rewrite = token.rlike(r"None|True|False|,\s*[\]}]")
+    needs_rewrite = token.rlike(r"None|True|False|null|true|false|,\s*[\]}]")
     return (F.when(is_string, F.coalesce(string_token, token))
             .when(needs_rewrite, bare)
             .otherwise(token))
@@ -90,6 +92,14 @@ def decode_literal(text: Column, schema: DataType) -> Column:
                lambda found: F.when(F.size(found) == 1, F.get(found, 0)))
 
 
+def has_bare_value(text: Column, key: str) -> Column:
+    """Whether ``key`` is followed by anything but a string somewhere in the text."""
+    quoted = [f"'{key}'", f'"{key}"']
+    return let(F.regexp_extract_all(text, F.lit(_TOKEN), 1), lambda tokens: F.exists(
+        F.transform(tokens, lambda token, i: token.isin(quoted)
+                    & F.coalesce(F.get(tokens, i + 1).rlike(r"^\s*:\s*\S"), F.lit(False))), lambda bare: bare))
+
+
 def innermost_dicts(text: Column) -> Column:
     """Every innermost ``{...}`` piece of the text, in order."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_INNERMOST_DICT), 1)

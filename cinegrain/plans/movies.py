@@ -32,7 +32,7 @@ from cinegrain.functions.amounts import parse_amount
 from cinegrain.functions.csv_fields import field, integer_value, is_integer_text, split_fields
 from cinegrain.functions.dates import standardize_date
 from cinegrain.functions.flags import loose_flag, strict_flag
-from cinegrain.functions.literals import decode_literal, recover_members
+from cinegrain.functions.literals import decode_literal, has_bare_value, recover_members
 from cinegrain.functions.text import blank_to_null, repair_text, strip_space
 from cinegrain.operators.merge import first_value, set_union
 from cinegrain.operators.upsert import VERSION, upsert
@@ -133,8 +133,8 @@ def movie_ingest_report(spark: SparkSession, root: str) -> DataFrame:
 
 def collection_name(cell: Column) -> Column:
     """Name of a single collection dict; null for empty, truncated or
-    unreadable text or a missing name."""
-    is_dict = strip_space(cell).startswith("{")
+    unreadable text or a name that is missing or no string."""
+    is_dict = strip_space(cell).startswith("{") & ~has_bare_value(cell, "name")
     return F.when(is_dict, decode_literal(cell, _NAMED)["name"])
 
 

@@ -54,7 +54,8 @@ def test_collections(spark, feed):
     per_line(spark, feed, M.movie_collections, "collection", "belongs_to_collection", {
         "{'id': 1, 'name': 'A', 'poster_path': None}": "A", "{'name': \"It's\"}": "It's", "": None,
         "{'id': 1, 'na": None, "{'id': 1}": None, "{'name': 'A'} junk": None, "{'name': 'A'}, {'name': 'B'}": None,
-        r"{'name': 'a\d\\x41\x41'}": r"a\d\x41A", "{'name': 'a\tb'}": "a\tb"})
+        r"{'name': 'a\d\\x41\x41'}": r"a\d\x41A", "{'name': 'a\tb'}": "a\tb",
+        "{'name': 5}": None, "{'name': null}": None, "{'name': 'A', 'id': null}": None, "{'id': None, 'title': 'name', 'name': 'null'}": "null"})
 
 
 def test_companies_and_languages(spark, feed):
