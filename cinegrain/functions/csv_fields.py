@@ -53,10 +53,6 @@ def field(tokens: Column, position: int) -> Column:
     return unquote(F.try_element_at(tokens, F.lit(position)))
 
 
-def field_count(tokens: Column) -> Column:
-    return F.size(tokens)
-
-
 def is_integer_text(text: Column) -> Column:
     """True when the trimmed text is an integer literal (sign and digit
     grouping underscores allowed) that a bigint can hold."""

@@ -51,3 +51,11 @@ def test_distinct_raters_are_exact_for_small_counts(spark, sf_small):
     found = {r["movieId"]: r["raters"] for r in R.approx_distinct_raters(spark, sf_small).collect()}
     assert set(found) == set(exact)
     assert all(found[m] == n if n <= 100 else abs(found[m] - n) <= 0.05 * n for m, n in exact.items())
+
+
+def test_small_medians_are_exact(spark, sf_small):
+    ratings = {}
+    for r in R.silver_ratings_frame(spark, sf_small).select("movieId", "rating").collect():
+        ratings.setdefault(r.movieId, []).append(r.rating)
+    found = {r.movieId: (r.median_rating, r.ratings) for r in R.approx_rating_median(spark, sf_small).collect()}
+    assert found == {m: (sorted(own)[(len(own) - 1) // 2], len(own)) for m, own in ratings.items()}
