@@ -1,8 +1,8 @@
 """Remove passages that repeat anywhere in the corpus, by sliding runs of
 sentences.
 
-Every run of several consecutive sentences is hashed and joined over all
-documents. Sentences covered by a run that has occurred before (in a document
+Every run of several consecutive sentences is hashed and brought together over
+all documents. Sentences covered by a run that has occurred before (in a document
 with a smaller id, or earlier in the same one) are removed; the first
 occurrence stays.
 
@@ -27,7 +27,7 @@ from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -38,6 +38,8 @@ RUN_SENTENCES = 3
 RUN_WORDS = 12
 LONGEST_SENTENCE = 16
 LONGEST_PIECE = 8
+#: The most frequent runs, whose occurrences are dealt over many tasks.
+FREQUENT_RUNS = 1000
 
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?,;:"))
 _WIDE_ENDS = np.isin(np.arange(1 << 16), [ord(c) for c in "。．！？，、；：｡､"])
@@ -170,16 +172,30 @@ def _with_row_ids(docs: DataFrame) -> DataFrame:
         "_id", "_shared")
 
 
+def _later_runs(found: DataFrame) -> DataFrame:
+    """All runs but the first occurrence of each.
+
+    Occurrences are ordered within each run. Those of very frequent runs are
+    dealt over many parts, and the first ones of all parts are then ordered
+    once more. A sketch of all runs tells which are frequent; it only decides
+    how the work is spread."""
+    parts = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    top, total = found.agg(F.expr(f"approx_top_k(run, {FREQUENT_RUNS})"), F.count(F.lit(1))).first()
+    frequent = [t["item"] for t in top or [] if t["count"] * parts * 10 > total]
+    part = F.when(F.col("run").isin(frequent), F.pmod(F.xxhash64("row_id", "first"), F.lit(parts)))
+    place = F.rank().over(Window.partitionBy("run", "part").orderBy("row_id", "first"))
+    later = cut(found.withColumn("part", part).withColumn("place", place).where("place > 1 OR part IS NOT NULL"))
+    again = F.rank().over(Window.partitionBy("run").orderBy("row_id", "first"))
+    firsts = later.where("place = 1").withColumn("place", again)
+    return later.unionByName(firsts).where("place > 1").select("row_id", "first", "last")
+
+
 def remove_repeated_passages(docs: DataFrame, removed: str = "n_removed") -> DataFrame:
     """``docs`` (``doc_id``, ``text`` and any others) with repeated passages
     removed from ``text``, and the number of sentences removed."""
     named = _with_row_ids(docs.select([F.col(c) for c in docs.columns if c not in ("row_id", removed)]))
     found = named.select("row_id", "text").mapInArrow(_run_rows, _RUNS)
-    place = F.struct("row_id", "first")
-    repeated = found.groupBy("run").agg(F.min(place).alias("original"), F.max(place).alias("latest"))
-    repeated = repeated.where("original < latest").select("run", "original")
-    covered = (found.join(repeated, "run").where(place > F.col("original")).groupBy("row_id")
-               .agg(F.collect_set(F.struct("first", "last")).alias("_covered")))
+    covered = _later_runs(found).groupBy("row_id").agg(F.collect_set(F.struct("first", "last")).alias("_covered"))
     joined = named.join(covered, "row_id", "left").drop("row_id")
 
     others = [f for f in joined.schema.fields if f.name != "_covered"]
