@@ -9,14 +9,17 @@ their first ``n - need + k`` shingles, for any ``k``. So:
 
 1. Every document offers a short prefix in hash order and must share a few of
    its shingles with other documents. Most documents drop out here.
-2. A document with shared shingles would be costly to compare with all that
-   hold them. Its prefix is lengthened to its whole set, and ``need`` shared
-   shingles are asked of it. Documents that merely quote the same passage
-   drop out.
-3. The rest order their shared shingles from rare to frequent and meet in
-   groups, one for each hub: the first document, in a random order, of each
-   prefix shingle's list. A group's sets are compared in blocks, and a block
-   returns one row per linked document, not its pairs.
+2. The rest count their whole sets against each other. Those without ``need``
+   shared shingles drop out, as documents that merely quote a passage do. The
+   others order their shared shingles from rare to frequent.
+3. The counts tell how many candidates a document's shortest prefix (``k`` = 1)
+   would meet. The more there are, the longer a prefix it gets, and the more
+   shared prefix shingles it asks of a partner.
+4. Documents meet in groups, one for each hub: the first document, in a random
+   order, of each shingle's list in the shortest prefixes. A group is compared
+   in blocks. Two documents that share as many prefix shingles as the less
+   demanding one asks for are verified on their whole sets. A block returns
+   one row per linked document, not its pairs.
 
 Copies (equal sets) are represented by one document from step 2 on. A
 document without words is linked with nothing. A null id counts as an id of
@@ -41,6 +44,9 @@ SIMILAR_PERCENT = 75
 #: Share of its shingles, in percent, that a document must find shared in the
 #: short prefix; the prefix is longer by as much.
 FIRST_MATCHES_PERCENT = 8
+#: Share of the shingles that a partner must have in common, in percent, by which
+#: a prefix is lengthened each time its estimated candidates double.
+MATCHES_PERCENT = 2
 #: Documents of a group that are compared with each other at once.
 BLOCK_DOCUMENTS = 1024
 #: Shingles that the documents of a block hold together, on average.
@@ -115,19 +121,34 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _overlaps(owner: np.ndarray, shingle: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Shared shingles of each left and right document. ``owner`` and
-    ``shingle`` number the documents and shingles of all entries."""
+    ``shingle`` are the documents and shingles of all entries."""
     total = np.zeros((len(left), len(right)), dtype=np.float32)
-    order = np.argsort(shingle, kind="stable")
-    owner, shingle = owner[order], shingle[order]
+    _, number, holders = np.unique(shingle, return_inverse=True, return_counts=True)
+    often = holders[number] > 1
+    owner, number = owner[often], (np.cumsum(holders > 1) - 1)[number[often]]
+    order = np.argsort(number, kind="stable")
+    owner, number = owner[order], number[order]
     documents = max(left.max(), right.max()) + 1
-    last = int(shingle[-1]) + 1 if len(shingle) else 0
+    last = int(number[-1]) + 1 if len(number) else 0
     for start in range(0, last, BLOCK_SHINGLES):
         width = min(BLOCK_SHINGLES, last - start)
-        low, high = np.searchsorted(shingle, [start, start + width])
+        low, high = np.searchsorted(number, [start, start + width])
         held = np.zeros((documents, width), dtype=np.float32)
-        held[owner[low:high], shingle[low:high] - start] = 1
+        held[owner[low:high], number[low:high] - start] = 1
         total += held[left] @ held[right].T
-    return total
+    return total.astype(np.int64)
+
+
+def _candidates(rows: pa.Table, owner: np.ndarray, shingle: np.ndarray, left: np.ndarray,
+                right: np.ndarray) -> np.ndarray:
+    """Which left and right documents share as many shingles of their
+    prefixes as the less demanding of the two asks for."""
+    sizes = np.bincount(owner, minlength=len(rows))
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    asked = rows["asked"].to_numpy()
+    offered = place < rows["offered"].to_numpy()[owner]
+    shared = _overlaps(owner[offered], shingle[offered], left, right)
+    return (shared >= np.minimum(asked[left][:, None], asked[right][None, :])) & (left[:, None] != right[None, :])
 
 
 def _link_block(rows: pa.Table) -> pa.Table:
@@ -136,12 +157,14 @@ def _link_block(rows: pa.Table) -> pa.Table:
     block = rows["block"].to_numpy()
     left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
     sets = rows["shingles"].combine_chunks()
-    lengths = sets.value_lengths().to_numpy()
-    _, shingle, holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    owner, often = np.repeat(np.arange(len(node)), lengths), holders[shingle] > 1
-    renumbered = np.cumsum(holders > 1) - 1
-    shared = _overlaps(owner[often], renumbered[shingle[often]], left, right).astype(np.int64)
-    linked = 100 * shared >= SIMILAR_PERCENT * (size[left][:, None] + size[right][None, :] - shared)
+    owner, shingle = np.repeat(np.arange(len(node)), sets.value_lengths().to_numpy()), sets.flatten().to_numpy()
+    close = _candidates(rows, owner, shingle, left, right)
+    if not close.any():
+        return pa.table({"node": node[:0], "root": node[:0]})
+    some_left, some_right = close.any(axis=1), close.any(axis=0)
+    left, right, close = left[some_left], right[some_right], close[some_left][:, some_right]
+    shared = _overlaps(owner, shingle, left, right)
+    linked = close & (100 * shared >= SIMILAR_PERCENT * (size[left][:, None] + size[right][None, :] - shared))
     root = node.copy()
     while True:
         before = root.copy()
@@ -153,9 +176,20 @@ def _link_block(rows: pa.Table) -> pa.Table:
     return pa.table({"node": node[own], "root": root[own]})
 
 
+def _asked_matches() -> Column:
+    """How many shared prefix shingles a document asks for, from the number of
+    candidates that its shortest prefix would meet: those that hold each of
+    its shingles, summed."""
+    met = F.aggregate(F.slice("entries", F.lit(1), F.col("spare") + 1), F.lit(1).cast("long"),
+                      lambda total, entry: total + entry["n"] - 1)
+    more = F.floor(F.col("need") * F.log2(met) * MATCHES_PERCENT / 100).cast("int")
+    return F.least(F.col("need"), 1 + more)
+
+
 def _links(sets: DataFrame) -> DataFrame:
-    """Linked ``node`` and ``root`` among ``sets`` (node, n_shingles, and its
-    shared shingles from rare to frequent)."""
+    """Linked ``node`` and ``root`` among ``sets`` (node, n_shingles, its
+    shared shingles from rare to frequent, and the length of its prefix with
+    the matches it asks for)."""
     prefix = F.slice("shingles", F.lit(1),
                      F.size("shingles") - _part(F.col("n_shingles"), SIMILAR_PERCENT) + 1)
     offers = sets.select("node", F.size("shingles").alias("held"), F.explode(prefix).alias("shingle"))
@@ -197,8 +231,11 @@ def similar_components(docs: DataFrame) -> DataFrame:
     entries = F.array_sort(F.collect_set(F.struct("n", "shingle")))
     sets = (whole.join(held, "shingle").groupBy("node").agg(entries.alias("entries"))
             .join(costly.select("node", "n_shingles"), "node")
-            .where(F.size("entries") >= _part(F.col("n_shingles"), SIMILAR_PERCENT))
-            .select("node", "n_shingles", F.col("entries.shingle").alias("shingles")))
+            .withColumn("need", _part(F.col("n_shingles"), SIMILAR_PERCENT))
+            .withColumn("spare", F.size("entries") - F.col("need")).where("spare >= 0")
+            .withColumn("asked", _asked_matches())
+            .select("node", "n_shingles", F.col("entries.shingle").alias("shingles"), "asked",
+                    (F.col("spare") + F.col("asked")).alias("offered")))
     links = cut(_links(cut(sets)))
 
     both = links.unionByName(links.select(F.col("root").alias("node"), "root"))
