@@ -163,7 +163,8 @@ def _link_block(rows: pa.Table) -> pa.Table:
         return pa.table({"node": node[:0], "root": node[:0]})
     some_left, some_right = close.any(axis=1), close.any(axis=0)
     left, right, close = left[some_left], right[some_right], close[some_left][:, some_right]
-    shared = _overlaps(owner, shingle, left, right)
+    verified = np.isin(owner, np.union1d(left, right))
+    shared = _overlaps(owner[verified], shingle[verified], left, right)
     linked = close & (100 * shared >= SIMILAR_PERCENT * (size[left][:, None] + size[right][None, :] - shared))
     root = node.copy()
     while True:

@@ -3,6 +3,8 @@
 import random
 import re
 
+import pyarrow as pa
+
 from cinegrain.llm import ngram_join
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -81,3 +83,12 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, node int")
     assert ngram_join.similar_components(docs).count() == 0
     assert ngram_join.one_of_each_component(docs).columns == docs.columns
+
+
+def test_block_with_documents_that_have_no_candidate():
+    """Only some of a block's documents are verified; the last ones drop out first."""
+    same = list(range(20))
+    sets = [same, same[:-1] + [99], list(range(100, 120)), [0, *range(200, 219)]]
+    rows = pa.table({"node": [5, 6, 7, 8], "n_shingles": [20] * 4, "block": [0] * 4, "shingles": sets,
+                     "asked": [2] * 4, "offered": [7] * 4})
+    assert ngram_join._link_block(rows).to_pylist() == [{"node": 6, "root": 5}]
