@@ -45,6 +45,39 @@ def test_small_tables_give_all_candidates(spark, n):
     assert {r.query_id: r["count"] for r in found} == {i: n - 1 for i in range(n)}
 
 
+def search_figures(vectors, forest, k=20, queries=100):
+    """Recall, and the share of all vectors that a query is compared with."""
+    leaves, own = forest.leaves(vectors), np.arange(0, len(vectors), len(vectors) // queries)
+    scores = vectors[own] @ vectors.T
+    scores[np.arange(len(own)), own] = -np.inf
+    nearest, hits, compared = np.argsort(-scores, axis=1)[:, :k], 0, 0
+    for near, visited in zip(nearest, forest.search(vectors[own])):
+        held = np.isin(leaves, visited)
+        hits += held[near].any(axis=1).sum()
+        compared += held.sum()
+    return hits / nearest.size, compared / len(own) / len(vectors)
+
+
+def test_searches_grow_slower_than_the_table():
+    rng = np.random.default_rng(3)
+    shape = rng.normal(size=(6, 32))
+    found = []
+    for n in (5_000, 150_000):
+        vectors = rng.normal(size=(n, 6)) @ shape
+        vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+        forest = nearest_vectors.fitted_forest(vectors[:nearest_vectors.SAMPLE], 1.0, n, 20)
+        found.append(search_figures(vectors, forest))
+    assert all(recall >= 0.9 for recall, _ in found)
+    assert found[1][1] < 0.7 * found[0][1]
+
+
+def test_copies_do_not_fill_the_trees():
+    vectors = np.random.default_rng(4).normal(size=(2000, 16))
+    sample = np.vstack([vectors, np.repeat(vectors[:1], 18_000, axis=0)])
+    forest = nearest_vectors.fitted_forest(sample, np.linalg.norm(vectors, axis=1).max(), len(sample), 20)
+    assert min(forest.sizes) > 0 and max(forest.sizes) < 100
+
+
 def test_embeddings_query(spark, odd_dir):
     assert nearest_vectors.nearest_embeddings(spark, odd_dir).count() > 0
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
