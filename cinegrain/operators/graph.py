@@ -18,6 +18,7 @@ costs the current step.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,25 +73,38 @@ def shared_group_pagerank(memberships: DataFrame, node: str, group: str, damping
     member receives from each group the sum of ``x`` over the other members.
     A node without links spreads its rank evenly over all nodes. Rows with a
     null node or group are ignored.
+
+    Memberships are kept twice, laid out by node and by group, so that a step
+    moves only what groups and nodes receive and never the memberships.
     """
-    ensure_checkpoint_dir(memberships.sparkSession)
+    spark = memberships.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     members = _cut(memberships.select(F.col(node).alias("node"), F.col(group).alias("group")).dropna().distinct())
-    others = members.groupBy("group").agg((F.count(F.lit(1)) - 1).alias("others"))
-    weights = members.join(others, "group").groupBy("node").agg(F.sum("others").alias("weight"))
-    n = weights.count()
-    ranks = _cut(weights.withColumn("rank", F.lit(1.0 / max(n, 1))))
+    by_node, by_group = (members.repartition(parts, side).persist(StorageLevel.DISK_ONLY) for side in ("node", "group"))
+    others = by_group.groupBy("group").agg((F.count(F.lit(1)) - 1).alias("others"))
+    weights = by_group.join(others, "group").groupBy("node").agg(
+        F.sum("others").alias("weight"), F.count(F.lit(1)).alias("groups"))
+    ranks = _cut(weights)
+    n = ranks.count()
+    ranks = ranks.withColumn("rank", F.lit(1.0 / max(n, 1)))
     unlinked = ranks.where("weight = 0").count() / max(n, 1)
-    for _ in range(max_steps):
-        share = F.when(F.col("weight") > 0, F.col("rank") / F.col("weight")).otherwise(0.0)
-        given = members.join(ranks.select("node", share.alias("x")), "node")
-        sums = given.groupBy("group").agg(F.sum("x").alias("total"))
-        received = given.join(sums, "group").groupBy("node").agg(F.sum(F.col("total") - F.col("x")).alias("received"))
-        base = (1.0 - damping + damping * unlinked) / max(n, 1)
-        new = _cut(ranks.join(received, "node").select(
-            "node", "weight", (F.lit(base) + damping * F.col("received")).alias("rank"),
-            F.abs(F.lit(base) + damping * F.col("received") - F.col("rank")).alias("change")))
-        change, unlinked = new.agg(F.max("change"), F.sum(F.when(F.col("weight") == 0, F.col("rank")))).first()
-        ranks, unlinked = new.drop("change"), unlinked or 0.0
-        if (change or 0.0) <= tolerance:
-            return ranks.select(F.col("node").alias(node), "rank")
+    share = F.when(F.col("weight") > 0, F.col("rank") / F.col("weight")).otherwise(0.0)
+    try:
+        for _ in range(max_steps):
+            totals = by_node.join(ranks.select("node", share.alias("x")), "node").groupBy("group").agg(F.sum("x").alias("total"))
+            sums = by_group.join(totals, "group").groupBy("node").agg(F.sum("total").alias("total"))
+            base = (1.0 - damping + damping * unlinked) / max(n, 1)
+            # A group's total holds the node's own share too. Without links nothing is received.
+            received = F.when(F.col("weight") > 0, F.col("total") - F.col("groups") * share).otherwise(0.0)
+            new = _cut(ranks.join(sums, "node").select(
+                "node", "weight", "groups", (F.lit(base) + damping * received).alias("rank"),
+                F.abs(F.lit(base) + damping * received - F.col("rank")).alias("change")))
+            change, unlinked = new.agg(F.max("change"), F.sum(F.when(F.col("weight") == 0, F.col("rank")))).first()
+            ranks, unlinked = new.drop("change"), unlinked or 0.0
+            if (change or 0.0) <= tolerance:
+                return ranks.select(F.col("node").alias(node), "rank")
+    finally:
+        by_node.unpersist()
+        by_group.unpersist()
     raise RuntimeError(f"ranks did not converge in {max_steps} steps")

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from cinegrain.operators import graph
 from cinegrain.operators.pairs import pairs_in_groups
 from cinegrain.plans import credits as C
 from cinegrain.plans import people as P
@@ -102,3 +103,22 @@ def test_person_pagerank(spark, root):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for p in persons:
         assert abs(got[p] - rank[index[p]]) < 1e-9
+
+
+def test_memberships_stay_in_place(spark, monkeypatch):
+    """A step of the ranking joins memberships where they lie, on both sides."""
+    plans, cut = [], graph._cut
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut(df)
+
+    monkeypatch.setattr(graph, "_cut", noted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.createDataFrame([(p, m) for m in range(9) for p in range(m, m + 4)], "person long, movie long")
+        assert graph.shared_group_pagerank(rows, "person", "movie", tolerance=0.01).count() == 12
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    above = [part.rpartition("Join")[2] for part in plans[-1].split("InMemoryTableScan")[:-1]]
+    assert len(above) >= 2 and not any("Exchange" in part for part in above[:2])
