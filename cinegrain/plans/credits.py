@@ -112,10 +112,13 @@ def credits_ingest_report(spark: SparkSession, root: str) -> DataFrame:
 
 def _merge_members(accepted: DataFrame, column: str, rules, columns) -> DataFrame:
     """Merge one member kind per (movie id, credit_id) in (line, position)
-    order; a null credit_id is one group of its own."""
+    order; a null credit_id is one group of its own.
+
+    Lists are exploded with ``posexplode_outer``: for a plain explode the
+    optimizer first filters out empty lists, which parses every line again."""
     longest, first = rules
     exploded = accepted.select(F.col("id").alias("movie"), "line_no",
-                               F.posexplode(column).alias("pos", "m"))
+                               F.posexplode_outer(column).alias("pos", "m")).where(F.col("pos").isNotNull())
     def value(f: T.StructField) -> Column:
         raw = F.col("m")[f.name]
         return repair_text(raw) if isinstance(f.dataType, T.StringType) else raw

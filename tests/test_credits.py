@@ -58,3 +58,11 @@ def test_departments_sum_to_crew_members(spark, odd_dir):
     crew = Counter((r.id, r.department, r.job) for r in C.credit_crew_members(spark, odd_dir).collect())
     found = C.credits_by_department(spark, odd_dir).collect()
     assert {(r.id, r.department, r.job): r.members for r in found} == crew and len(found) == len(crew)
+
+
+def test_lines_are_parsed_once(spark, root):
+    """Parsing takes most of the time, and filters on parsed lists would repeat it."""
+    accepted = C.accepted_credits(spark, root)
+    for members in C.cast_members(accepted), C.crew_members(accepted):
+        plan = members._jdf.queryExecution().optimizedPlan().toString()
+        assert not [step for step in plan.splitlines() if "Filter" in step and "regexp_extract_all" in step]
