@@ -38,7 +38,10 @@ def costar_pairs(spark: SparkSession, root: str, min_movies: int = 2) -> DataFra
 
 def collaboration_components(spark: SparkSession, root: str) -> DataFrame:
     people = credited_people(accepted_credits(spark, root))
-    return connected_components(people.select("person_id", "id"), "person_id", "id")
+    ensure_checkpoint_dir(spark)
+    # Written once, since every use of the memberships would parse the credit lines again.
+    members = people.select("person_id", "id").distinct().checkpoint()
+    return connected_components(members, "person_id", "id")
 
 
 def person_pagerank(spark: SparkSession, root: str, damping: float = 0.85,
