@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,17 +33,25 @@ def embed_words(words: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     held = words.select("id", F.explode("words").alias("word"))
     n = words.count()
     weights = held.groupBy("word").agg(F.log((F.lit(n) + 1.0) / F.count(F.lit(1))).alias("weight"))
-    hashes = F.explode(F.array(*[F.xxhash64("word", F.lit(k)) for k in range(PER_WORD)])).alias("hash")
-    parts = held.join(weights, "word").select("id", "weight", hashes).select(
-        "id", F.pmod("hash", F.lit(dimensions)).cast("int").alias("at"),
-        F.when(F.expr("shiftright(hash, 40) % 2 = 0"), F.col("weight")).otherwise(-F.col("weight")).alias("value"))
-    sums = parts.groupBy("id", "at").agg(F.sum("value").alias("value"))
-    lengths = F.sqrt(F.aggregate("sums", F.lit(0.0), lambda total, s: total + s["value"] * s["value"]))
-    vectors = sums.groupBy("id").agg(F.collect_list(F.struct("at", "value")).alias("sums")).select(
-        "id", F.map_from_entries("sums").alias("values"), lengths.alias("length"))
-    component = lambda at: F.coalesce(F.col("values")[at.cast("int")] / F.nullif("length", F.lit(0.0)), F.lit(0.0)).cast("float")
-    return words.select("id").join(vectors, "id", "left").select(
-        "id", F.transform(F.sequence(F.lit(0), F.lit(dimensions - 1)), component).alias("vector"))
+    # In the order of the words, so that equal texts add up to equal vectors.
+    parts = held.join(weights, "word").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("word", "weight"))).alias("parts"))
+    hashes = F.flatten(F.transform("parts", lambda part: F.array(*[F.xxhash64(part["word"], F.lit(k)) for k in range(PER_WORD)])))
+    vector = F.arrow_udf(_added_up(dimensions), "array<float>")
+    return words.select("id").join(parts, "id", "left").select("id", vector(hashes, F.col("parts.weight")).alias("vector"))
+
+
+def _added_up(dimensions: int):
+    def add_up(hashes: pa.Array, weights: pa.Array) -> pa.Array:
+        """Vectors of length 1 from ``PER_WORD`` hashes and one weight for each word."""
+        row = np.repeat(np.arange(len(weights)), weights.value_lengths().fill_null(0).to_numpy())
+        found, weight = hashes.flatten().to_numpy().reshape(-1, PER_WORD), weights.flatten().to_numpy()
+        value = np.where((found >> 40) % 2 == 0, weight[:, None], -weight[:, None])
+        sums = np.bincount((row[:, None] * dimensions + found % dimensions).ravel(), value.ravel(), len(weights) * dimensions)
+        sums = sums.reshape(-1, dimensions)
+        lengths = np.sqrt((sums * sums).sum(axis=1, keepdims=True))
+        vectors = (sums / np.where(lengths > 0, lengths, 1)).astype(np.float32)
+        return pa.ListArray.from_arrays(np.arange(len(weights) + 1, dtype=np.int32) * dimensions, vectors.ravel())
+    return add_up
 
 
 def movie_embeddings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
