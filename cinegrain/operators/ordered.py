@@ -146,11 +146,12 @@ def sums_within(df: DataFrame, key: str, time: str, values: Sequence[str], width
     The sum is what lies before the row less what lay before the window
     opened. The openings are sorted in among the rows, so both are read off
     one ordered scan and a window may reach over any number of slices."""
-    rows = df.select(key, F.col(time).alias("_at"), F.col(time).alias("_of"), F.lit(1).alias("_sign"), *values)
-    opens = df.select(key, (F.col(time) - width).alias("_at"), F.col(time).alias("_of"), F.lit(-1).alias("_sign"),
+    rows = df.select(key, F.col(time).alias("_at"), F.lit(1).alias("_sign"), *values)
+    opens = df.select(key, (F.col(time) - width).alias("_at"), F.lit(-1).alias("_sign"),
                       *[(F.col(v) * 0).alias(v) for v in values])
     sums = earlier_sums(rows.unionByName(opens), key, ["_at", "_sign"], values, slices)
-    return sums.groupBy(key, F.col("_of").alias(time)).agg(
+    of = F.when(F.col("_sign") > 0, F.col("_at")).otherwise(F.col("_at") + width)
+    return sums.groupBy(key, of.alias(time)).agg(
         *[F.sum(F.col("_sign") * F.col(f"before_{v}")).alias(f"within_{v}") for v in values])
 
 

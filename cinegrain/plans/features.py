@@ -55,9 +55,10 @@ def features_of(history: DataFrame, recent: int = RECENT_SECONDS) -> DataFrame:
     movies = sums_within(at_each_moment("movieId"), "movieId", "valid_from", ["n", "total"], recent).select(
         "movieId", "valid_from", F.col("within_n").alias("movie_ratings_30d"),
         mean("within_total", "within_n").alias("movie_mean_30d"))
-    rows = history.withColumn("month", month_number(F.col("valid_from")))
+    # Each join moves all rows. The one that adds least comes first, while they are narrow.
+    rows = history.select("userId", "movieId", "valid_from", "rating", month_number(F.col("valid_from")).alias("month"))
+    rows = rows.join(means_before_month(history), ["movieId", "month"]).drop("month")
     return (rows.join(users, ["userId", "valid_from"]).join(movies, ["movieId", "valid_from"])
-            .join(means_before_month(history), ["movieId", "month"])
             .select("userId", "movieId", "valid_from", "rating", "user_ratings", "user_mean",
                     "movie_ratings_30d", "movie_mean_30d", "month_mean"))
 

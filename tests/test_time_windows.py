@@ -70,3 +70,11 @@ def test_rivals_equal_comparing_all_movies(spark, data_dir, sf):
     movies = rivals.released_movies(spark, os.path.join(data_dir, sf)).checkpoint()
     found = {r.id: (r.rivals, r.top_rival, r.place) for r in rivals.rivalry(movies).collect()}
     assert found == plain_rivalry(movies.collect())
+
+
+def test_moments_are_carried_once(spark):
+    """Rows and openings are shuffled, so they hold no column that follows from others."""
+    rows = spark.range(20).select((F.col("id") % 2).alias("k"), "id", F.lit(1).alias("n"))
+    found = sums_within(rows, "k", "id", ["n"], 4)
+    assert {(r.k, r.id): r.within_n for r in found.collect()} == {(i % 2, i): min(i // 2, 2) for i in range(20)}
+    assert "_of#" not in found._jdf.queryExecution().optimizedPlan().toString()
