@@ -50,6 +50,20 @@ def test_pairs_in_groups_splits_large_groups(spark):
     assert got == expected
 
 
+def test_pairs_in_groups_moves_rows_once(spark):
+    members = spark.createDataFrame([(i % 3, i, [i]) for i in range(30)], "g long, item long, more array<long>").localCheckpoint()
+    before = {name: spark.conf.get(name) for name in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        for name, value in zip(before, ("false", "-1")):
+            spark.conf.set(name, value)
+        plan = pairs_in_groups(members, "g", "item", ["more"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    # One exchange counts the groups' rows, the other moves the rows of both sides.
+    assert plan.count("- Exchange hashpartitioning") == 2 and "ReusedExchange" in plan
+
+
 def test_costar_pairs(spark, root):
     _, members = _movies_by_person(spark, root, cast_only=True)
     expected = {pair: n for pair, n in _shared_counts(members).items() if n >= 2}
